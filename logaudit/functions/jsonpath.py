@@ -20,7 +20,20 @@ def variant_path(dotted: str) -> str:
     return "$" + "".join(f"['{p}']" for p in parts)
 
 
-def parse_exact(text: Column, sentinel: Column | None = None) -> Column:
+def wrap_exact(text: Column) -> Column:
+    """Parse ``[text,<sentinel>]`` as a VARIANT array (see :func:`parse_exact`)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def exact_or_null(wrapped: Column, text: Column) -> Column:
+    """``wrapped`` when it holds exactly the value and the sentinel of ``text``, else NULL."""
+    ok = (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(ok, wrapped)
+
+
+def parse_exact(text: Column) -> Column:
     """Parse ``text`` as exactly one JSON value with nothing after it.
 
     Spark's JSON parser stops after the first complete value and ignores what
@@ -30,12 +43,7 @@ def parse_exact(text: Column, sentinel: Column | None = None) -> Column:
     cannot contain by accident. Returns a VARIANT array whose element 0 is the
     value, or NULL.
     """
-    h = F.xxhash64(text) if sentinel is None else sentinel
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
-    ok = (F.try_variant_get(wrapped, "$[1]", "bigint") == h) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(ok, wrapped)
+    return exact_or_null(wrap_exact(text), text)
 
 
 def first_element(wrapped: Column) -> Column:

@@ -25,7 +25,7 @@ RFC2822 = (
     r"([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\s+([+-])([0-9]{2})([0-9]{2})$"
 )
 DIGITS = r"^[0-9]+$"
-SYSLOG_PREFIX = r"^([A-Z][a-z]{2})\s+([0-9]{1,2})\s+([0-9]{2}):([0-9]{2}):([0-9]{2})"
+SYSLOG_PREFIX = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{2}):([0-9]{2}):([0-9]{2})"
 
 # Month abbreviations in calendar order, as written in RFC 2822 and syslog stamps.
 MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
