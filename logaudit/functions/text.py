@@ -9,7 +9,11 @@ BOM = "\ufeff"
 
 # Unicode White_Space on both ends, after one leading byte-order mark.
 _LEADING_BOM = "^\ufeff"
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 ROUTE_BLANK = "blank"
 ROUTE_JSON = "json"
@@ -18,7 +22,8 @@ ROUTE_TEXT = "text"
 
 def strip_line(value: Column) -> Column:
     """Drop one leading byte-order mark, then surrounding Unicode white space."""
-    return F.regexp_replace(F.regexp_replace(value, _LEADING_BOM, ""), _EDGE_SPACE, "")
+    no_bom = F.when(F.startswith(value, F.lit(BOM)), F.substring(value, 2, 1 << 30)).otherwise(value)
+    return F.trim(no_bom, F.lit(WHITE_SPACE))
 
 
 def route(stripped: Column) -> Column:

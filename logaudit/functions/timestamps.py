@@ -27,9 +27,6 @@ RFC2822 = (
 DIGITS = r"^[0-9]+$"
 SYSLOG_PREFIX = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{2}):([0-9]{2}):([0-9]{2})"
 
-# Month abbreviations in calendar order, as written in RFC 2822 and syslog stamps.
-MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
-
 # Epoch values at or below this are seconds; above it, milliseconds.
 MILLIS_THRESHOLD = 10_000_000_000
 # Largest epoch-millisecond value a microsecond TIMESTAMP can hold.
@@ -47,28 +44,19 @@ def as_of_literal(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp")
 
 
-def _month_number(abbrev: Column) -> Column:
-    pos = F.instr(F.lit(MONTHS), F.upper(abbrev))
-    return F.when((F.length(abbrev) == 3) & (pos > 0) & ((pos - 1) % 3 == 0), (pos + 2) / 3).cast("int")
-
-
 def parse_rfc3339(s: Column) -> Column:
     return F.when(s.rlike(RFC3339), F.upper(s).try_cast("timestamp"))
 
 
 def parse_rfc2822(s: Column) -> Column:
-    def g(i: int) -> Column:
-        return F.regexp_extract(s, RFC2822, i)
-
-    month = _month_number(g(3))
-    iso = F.format_string(
-        "%s-%02d-%sT%s:%s:%s%s%s:%s",
-        g(4), month, F.lpad(g(2), 2, "0"), g(5), g(6),
-        F.when(g(7) == "", F.lit("00")).otherwise(g(7)), g(8), g(9), g(10),
-    )
-    ts = F.when(s.rlike(RFC2822) & month.isNotNull(), iso.try_cast("timestamp"))
-    weekday_ok = (g(1) == "") | (F.upper(g(1)) == F.upper(F.date_format(ts, "EEE")))
-    return F.when(weekday_ok, ts)
+    """``[Wdy,] d Mon yyyy HH:mm[:ss] +hhmm``; a weekday, when given, must match the local date."""
+    body = F.regexp_replace(F.regexp_replace(s, r"^[A-Za-z]{3},\s*", ""), r"\s+", " ")
+    ts = F.coalesce(F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss Z")),
+                    F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm Z")))
+    weekday = F.regexp_extract(s, r"^([A-Za-z]{3}),", 1)
+    local_day = F.try_to_timestamp(F.substring_index(body, " ", 3), F.lit("d MMM yyyy"))
+    weekday_ok = (weekday == "") | (F.upper(weekday) == F.upper(F.date_format(local_day, "EEE")))
+    return F.when(s.rlike(RFC2822), F.when(weekday_ok, ts))
 
 
 def parse_epoch_digits(s: Column) -> Column:
@@ -91,21 +79,14 @@ def parse_syslog_prefix(line: Column, as_of: Column) -> Column:
     The stamp has no year: it takes the year of ``as_of``, or the year before
     when that would put it more than a day after ``as_of``.
     """
-    def g(i: int) -> Column:
-        return F.regexp_extract(line, SYSLOG_PREFIX, i)
-
-    month = _month_number(g(1))
+    stamp = F.regexp_replace(F.regexp_extract(line, SYSLOG_PREFIX, 0), " +", " ")
 
     def at(year: Column) -> Column:
-        return F.try_make_timestamp(
-            year, month, g(2).cast("int"), g(3).cast("int"), g(4).cast("int"),
-            g(5).cast("decimal(8,6)"), F.lit("UTC"),
-        )
+        return F.try_to_timestamp(F.concat(year.cast("string"), F.lit(" "), stamp), F.lit("yyyy MMM d HH:mm:ss"))
 
     this_year = at(F.year(as_of))
-    prev_year = at(F.year(as_of) - 1)
-    ts = F.when(this_year > as_of + F.expr("INTERVAL 1 DAY"), prev_year).otherwise(this_year)
-    return F.when(line.rlike(SYSLOG_PREFIX) & month.isNotNull(), ts)
+    ts = F.when(this_year > as_of + F.expr("INTERVAL 1 DAY"), at(F.year(as_of) - 1)).otherwise(this_year)
+    return F.when(stamp != "", ts)
 
 
 def parse_text_prefix(line: Column, as_of: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import jsonpath as J
+from ..functions import text as X
 from ..functions import timestamps as TS
 
 OPTIONAL_STRINGS = ["severity", "source", "subject_id", "outcome"]
@@ -69,7 +70,7 @@ def parse_ledger_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def is_blank(line: Column) -> Column:
     """Empty or white space only."""
-    return F.coalesce(F.regexp_replace(line, r"^\p{IsWhite_Space}+$", "") == "", F.lit(True))
+    return F.coalesce(F.trim(line, F.lit(X.WHITE_SPACE)) == "", F.lit(True))
 
 
 def typed_record(obj: Column) -> list[Column]:

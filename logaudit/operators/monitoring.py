@@ -69,27 +69,31 @@ def control_liveness(signals: DataFrame, controls: list[str], start, end,
 
 # ----------------------------------------------------------------- heartbeat
 
-def control_heartbeat(signals: DataFrame, records: DataFrame, hosts: DataFrame, check_time,
-                      window_secs: int = 86_400) -> DataFrame:
+def control_heartbeat(classified: DataFrame, hosts: DataFrame, check_time, window_secs: int = 86_400) -> DataFrame:
     """Per active monitored host and required control: last signal and a status.
 
-    ``red`` when the host had a malformed record that arrived within the
-    window before the check time; else ``green`` when the control signalled
+    ``classified`` holds records with ``host``, ``control_id`` (NULL when
+    not a signal), ``quality``, ``timestamp`` and ``received_at``. One pass
+    over it gives both the latest signal per host and control and whether a
+    host had a malformed record arriving within the window before the check
+    time. ``red`` for such a host; else ``green`` when the control signalled
     within the window; else ``yellow``. Hosts are active when onboarded by
     the check time and not retired before it.
     """
-    T0 = _ts(check_time)
-    lo = T0 - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_secs))
-    active = hosts.filter((F.col("onboarded_at") <= T0) & (F.col("retired_at").isNull() | (F.col("retired_at") > T0)))
+    t0 = _ts(check_time)
+    lo = t0 - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_secs))
+    seen = F.when(F.col("control_id").isNotNull() & (F.col("timestamp") <= t0), F.col("timestamp"))
+    bad = (F.col("quality") == S.MALFORMED) & F.col("received_at").between(lo, t0)
+    per = classified.groupBy("host", "control_id").agg(
+        F.max(seen).alias("last_seen"), F.max(bad.cast("int")).alias("_la_bad"))
+    bad_hosts = per.groupBy("host").agg((F.max("_la_bad") == 1).alias("_la_bad"))
+    last = per.filter(F.col("control_id").isNotNull()).select("host", "control_id", "last_seen")
+    active = hosts.filter((F.col("onboarded_at") <= t0) & (F.col("retired_at").isNull() | (F.col("retired_at") > t0)))
     pairs = active.select("host", F.explode(F.array_distinct(F.filter("required_controls", lambda c: c.isNotNull())))
                           .alias("control_id"))
-    last = (signals.filter(F.col("timestamp") <= T0).groupBy("host", "control_id")
-            .agg(F.max("timestamp").alias("last_seen")))
-    bad = (records.filter((F.col("quality") == S.MALFORMED) & F.col("received_at").between(lo, T0))
-           .select("host").distinct().withColumn("_la_bad", F.lit(True)))
-    j = pairs.join(last, ["host", "control_id"], "left").join(bad, "host", "left")
+    j = pairs.join(last, ["host", "control_id"], "left").join(bad_hosts, "host", "left")
     status = (F.when(F.coalesce(F.col("_la_bad"), F.lit(False)), F.lit("red"))
-              .when(F.col("last_seen").between(lo, T0), F.lit("green"))
+              .when(F.col("last_seen").between(lo, t0), F.lit("green"))
               .otherwise(F.lit("yellow")))
     return j.select("host", "control_id", "last_seen", status.alias("status"))
 

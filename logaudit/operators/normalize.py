@@ -41,7 +41,7 @@ _STRIPPED = "_la_stripped"
 _ROUTE = "_la_route"
 _OBJ = "_la_obj"
 _WRAPPED = "_la_wrapped"
-_WORK = [_STRIPPED, _ROUTE, _OBJ]
+_WORK = [_STRIPPED, _ROUTE, _OBJ, "_la_profile"]
 
 
 def empty_metadata() -> Column:
@@ -71,8 +71,8 @@ def route_lines(lines: DataFrame, value_col: str = "value", json_only_col: str |
     staged = staged.withColumn(_WRAPPED, F.when(F.col(_ROUTE) == X.ROUTE_JSON, J.wrap_exact(F.col(_STRIPPED))))
     obj = J.first_element(J.exact_or_null(F.col(_WRAPPED), F.col(_STRIPPED)))
     parsed = staged.withColumn(_OBJ, obj).drop(_WRAPPED)
-    ok = F.col(_OBJ).isNotNull() & F.startswith(F.schema_of_variant(F.col(_OBJ)), F.lit("OBJECT"))
-    bad = (F.col(_ROUTE) == X.ROUTE_JSON) & ~F.coalesce(ok, F.lit(False))
+    # a text that starts with '{' and parses as exactly one value is an object
+    bad = (F.col(_ROUTE) == X.ROUTE_JSON) & F.col(_OBJ).isNull()
     if json_only_col is not None:
         bad = bad | (F.coalesce(F.col(json_only_col), F.lit(False)) & (F.col(_ROUTE) != X.ROUTE_JSON))
     return parsed.withColumn(_ROUTE, F.when(bad, F.lit("malformed")).otherwise(F.col(_ROUTE)))
@@ -82,8 +82,11 @@ def metadata_from(obj: Column, paths) -> Column:
     """A string map of profile-mapped fields; a missing path adds no key."""
     if not paths:
         return empty_metadata()
-    entries = F.array(*[F.struct(F.lit(k).alias("key"), J.json_text_at(obj, p).alias("value")) for k, p in paths])
-    kept = F.filter(entries, lambda e: e["value"].isNotNull())
+    entries = []
+    for k, p in paths:
+        v = J.json_text_at(obj, p)
+        entries.append(F.when(v.isNotNull(), F.struct(F.lit(k).alias("key"), v.alias("value"))))
+    kept = F.array_compact(F.array(*entries))
     return F.coalesce(F.map_from_entries(kept), empty_metadata()).cast(S.METADATA)
 
 
@@ -96,29 +99,6 @@ def _with_first(path: str | None, defaults: list[str]) -> list[str]:
     return ([path] if path else []) + defaults
 
 
-def json_fields(obj: Column, profile: Profile, as_of: Column) -> dict[str, Column]:
-    """The record fields of a parsed JSON object under a field profile."""
-    message = F.coalesce(J.first_string(obj, _with_first(profile.message_field, MESSAGE_KEYS)), F.to_json(obj))
-    severity = J.first_string(obj, _with_first(profile.severity_field, SEVERITY_KEYS))
-    source = J.string_at(obj, profile.source_field) if profile.source_field else _null_str()
-    ts_text = J.string_at(obj, profile.timestamp_field or "timestamp")
-    ts = TS.parse_timestamp(ts_text)
-    subject, outcome = identity_from(obj)
-    return {
-        "timestamp": F.coalesce(ts, as_of),
-        "message": message,
-        "severity": severity,
-        "source": source,
-        "subject_id": subject,
-        "outcome": outcome,
-        "metadata": metadata_from(obj, profile.metadata_paths),
-        "raw": F.lit(S.RAW_JSON_PLACEHOLDER),
-        "original_format": F.lit(S.FORMAT_JSON),
-        "quality": F.when(ts.isNotNull(), F.lit(S.SUCCESS)).otherwise(F.lit(S.PARTIAL)),
-        "redactions": empty_redactions(),
-    }
-
-
 def text_severity(message: Column) -> Column:
     """ERROR for ERROR or FAIL, WARNING for WARN, else INFO (case-insensitive)."""
     up = F.upper(message)
@@ -129,24 +109,6 @@ def text_severity(message: Column) -> Column:
     )
 
 
-def text_fields(stripped: Column, raw: Column, as_of: Column, text_timestamps: bool = True) -> dict[str, Column]:
-    """The record fields of a plain-text line."""
-    ts = TS.parse_text_prefix(stripped, as_of) if text_timestamps else F.lit(None).cast("timestamp")
-    return {
-        "timestamp": F.coalesce(ts, as_of),
-        "message": stripped,
-        "severity": text_severity(stripped),
-        "source": F.lit(TEXT_SOURCE),
-        "subject_id": _null_str(),
-        "outcome": _null_str(),
-        "metadata": empty_metadata(),
-        "raw": raw,
-        "original_format": F.lit(S.FORMAT_TEXT),
-        "quality": F.when(ts.isNotNull(), F.lit(S.SUCCESS)).otherwise(F.lit(S.PARTIAL)),
-        "redactions": empty_redactions(),
-    }
-
-
 def malformed_fields(route: Column, raw: Column, as_of: Column) -> dict[str, Column]:
     """The dead-letter record of a blank line or a JSON line that does not parse."""
     return {
@@ -178,6 +140,98 @@ def _passthrough(df: DataFrame, value_col: str) -> list[str]:
     return [c for c in df.columns if c not in _WORK and c not in S.RECORD_FIELDS and c != value_col]
 
 
+# Staged per-route field columns. Each is computed once, in its own projection,
+# and the record columns then only choose between them.
+_JSON_COLS = {f: f"_la_j_{f}" for f in ("message", "severity", "source", "ts_text", "subject_id", "outcome",
+                                         "metadata")}
+_JSON_TS = "_la_j_ts"
+_TEXT_TS = "_la_t_ts"
+
+
+def _staged(routed: DataFrame, profiles: dict[str, Profile] | Profile, profile_col: str | None,
+            as_of: Column, text_timestamps: bool) -> DataFrame:
+    is_json = F.col(_ROUTE) == X.ROUTE_JSON
+    obj = F.col(_OBJ)
+
+    def pick(field: str) -> Column:
+        if isinstance(profiles, Profile):
+            return json_raw_fields(obj, profiles)[field]
+        expr = None
+        for name, prof in sorted(profiles.items()):
+            cond = F.col(profile_col) == name
+            v = json_raw_fields(obj, prof)[field]
+            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+        return expr
+
+    cols = {c: F.when(is_json, pick(f)) for f, c in _JSON_COLS.items()}
+    staged = routed.withColumns(cols)
+    staged = staged.withColumn(_JSON_TS, TS.parse_timestamp(F.col(_JSON_COLS["ts_text"])))
+    text_ts = TS.parse_text_prefix(F.col(_STRIPPED), as_of) if text_timestamps else F.lit(None).cast("timestamp")
+    return staged.withColumn(_TEXT_TS, F.when(F.col(_ROUTE) == X.ROUTE_TEXT, text_ts))
+
+
+def json_raw_fields(obj: Column, profile: Profile) -> dict[str, Column]:
+    """Field lookups of a parsed JSON object under a profile, before timestamp parsing."""
+    return {
+        "message": F.coalesce(J.first_string(obj, _with_first(profile.message_field, MESSAGE_KEYS)), F.to_json(obj)),
+        "severity": J.first_string(obj, _with_first(profile.severity_field, SEVERITY_KEYS)),
+        "source": J.string_at(obj, profile.source_field) if profile.source_field else _null_str(),
+        "ts_text": J.string_at(obj, profile.timestamp_field or "timestamp"),
+        "subject_id": J.first_string(obj, SUBJECT_KEYS),
+        "outcome": J.first_string(obj, OUTCOME_KEYS),
+        "metadata": metadata_from(obj, profile.metadata_paths),
+    }
+
+
+def _staged_json_fields(as_of: Column) -> dict[str, Column]:
+    ts = F.col(_JSON_TS)
+    return {
+        "timestamp": F.coalesce(ts, as_of),
+        "message": F.col(_JSON_COLS["message"]),
+        "severity": F.col(_JSON_COLS["severity"]),
+        "source": F.col(_JSON_COLS["source"]),
+        "subject_id": F.col(_JSON_COLS["subject_id"]),
+        "outcome": F.col(_JSON_COLS["outcome"]),
+        "metadata": F.col(_JSON_COLS["metadata"]),
+        "raw": F.lit(S.RAW_JSON_PLACEHOLDER),
+        "original_format": F.lit(S.FORMAT_JSON),
+        "quality": F.when(ts.isNotNull(), F.lit(S.SUCCESS)).otherwise(F.lit(S.PARTIAL)),
+        "redactions": empty_redactions(),
+    }
+
+
+def _staged_text_fields(raw: Column, as_of: Column) -> dict[str, Column]:
+    ts = F.col(_TEXT_TS)
+    stripped = F.col(_STRIPPED)
+    return {
+        "timestamp": F.coalesce(ts, as_of),
+        "message": stripped,
+        "severity": text_severity(stripped),
+        "source": F.lit(TEXT_SOURCE),
+        "subject_id": _null_str(),
+        "outcome": _null_str(),
+        "metadata": empty_metadata(),
+        "raw": raw,
+        "original_format": F.lit(S.FORMAT_TEXT),
+        "quality": F.when(ts.isNotNull(), F.lit(S.SUCCESS)).otherwise(F.lit(S.PARTIAL)),
+        "redactions": empty_redactions(),
+    }
+
+
+def _records_from_stage(staged: DataFrame, keep: list[str], value_col: str, as_of: Column,
+                        extra: list[Column] | None = None) -> DataFrame:
+    route = F.col(_ROUTE)
+    raw = F.col(value_col)
+    bad = malformed_fields(route, raw, as_of)
+    branches = [
+        (X.ROUTE_JSON, _staged_json_fields(as_of)),
+        (X.ROUTE_TEXT, _staged_text_fields(raw, as_of)),
+        ("malformed", bad),
+        (X.ROUTE_BLANK, bad),
+    ]
+    return staged.select(*keep, *(extra or []), *_record_columns(route, branches))
+
+
 def ingest_lines(lines: DataFrame, profile: Profile, as_of, value_col: str = "value",
                  text_timestamps: bool = True, keep_value: bool = False,
                  json_only_col: str | None = None) -> DataFrame:
@@ -189,17 +243,10 @@ def ingest_lines(lines: DataFrame, profile: Profile, as_of, value_col: str = "va
     """
     as_of_col = TS.as_of_literal(as_of)
     routed = route_lines(lines, value_col, json_only_col)
-    route = F.col(_ROUTE)
-    raw = F.col(value_col)
-    branches = [
-        (X.ROUTE_JSON, json_fields(F.col(_OBJ), profile, as_of_col)),
-        (X.ROUTE_TEXT, text_fields(F.col(_STRIPPED), raw, as_of_col, text_timestamps)),
-        ("malformed", malformed_fields(route, raw, as_of_col)),
-        (X.ROUTE_BLANK, malformed_fields(route, raw, as_of_col)),
-    ]
+    staged = _staged(routed, profile, None, as_of_col, text_timestamps)
     keep = _passthrough(lines, value_col) + ([value_col] if keep_value else [])
     keep = [c for c in keep if c != json_only_col]
-    return routed.select(*keep, *_record_columns(route, branches))
+    return _records_from_stage(staged, keep, value_col, as_of_col)
 
 
 def ingest_lines_by_profile(lines: DataFrame, profiles: dict[str, Profile], profile_col: str, as_of,
@@ -212,51 +259,44 @@ def ingest_lines_by_profile(lines: DataFrame, profiles: dict[str, Profile], prof
     lines, null for text and dead-letter lines.
     """
     as_of_col = TS.as_of_literal(as_of)
-    routed = route_lines(lines, value_col)
     known = sorted(profiles)
     chosen = F.when(F.col(profile_col).isin(known), F.col(profile_col)).otherwise(F.lit(default))
-    routed = routed.withColumn("_la_profile", chosen)
-    route = F.col(_ROUTE)
-    raw = F.col(value_col)
-    text = text_fields(F.col(_STRIPPED), raw, as_of_col)
-    bad = malformed_fields(route, raw, as_of_col)
-    per_profile = {name: json_fields(F.col(_OBJ), profiles[name], as_of_col) for name in known}
-    cols = []
-    for name in S.RECORD_FIELDS:
-        json_expr = None
-        for p in known:
-            cond = F.col("_la_profile") == p
-            json_expr = F.when(cond, per_profile[p][name]) if json_expr is None else json_expr.when(cond, per_profile[p][name])
-        expr = (F.when(route == X.ROUTE_JSON, json_expr).when(route == X.ROUTE_TEXT, text[name])
-                .otherwise(bad[name]))
-        cols.append(expr.cast(S.RECORD_SCHEMA[name].dataType).alias(name))
-    profile_used = F.when(route == X.ROUTE_JSON, F.col("_la_profile")).alias("profile")
+    routed = route_lines(lines.withColumn("_la_profile", chosen), value_col)
+    staged = _staged(routed, profiles, "_la_profile", as_of_col, True)
     keep = [c for c in _passthrough(lines, value_col) if c != profile_col]
-    return routed.select(*keep, profile_used, *cols)
+    used = F.when(F.col(_ROUTE) == X.ROUTE_JSON, F.col("_la_profile")).alias("profile")
+    return _records_from_stage(staged, keep, value_col, as_of_col, [used])
+
+
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, evaluated once after the projections below.
+
+    A plain ``filter`` on a computed column is pushed below the projection
+    that computes it, which repeats the (expensive) computation inside the
+    predicate. Exploding a zero-or-one element array keeps the work in one
+    place.
+    """
+    cols = df.columns
+    return df.withColumn("_la_keep", F.explode(F.array_compact(F.array(F.when(cond, F.lit(1)))))).select(*cols)
 
 
 def normalize_json(lines: DataFrame, profile: Profile, as_of, value_col: str = "value") -> DataFrame:
     """Records of the JSON lines that parse as one object; other lines are left out."""
-    as_of_col = TS.as_of_literal(as_of)
-    routed = route_lines(lines, value_col).filter(F.col(_ROUTE) == X.ROUTE_JSON)
-    fields = json_fields(F.col(_OBJ), profile, as_of_col)
-    return routed.select(*_passthrough(lines, value_col),
-                         *[fields[n].cast(S.RECORD_SCHEMA[n].dataType).alias(n) for n in S.RECORD_FIELDS])
+    recs = ingest_lines(lines, profile, as_of, value_col)
+    return keep_where(recs, (F.col("original_format") == S.FORMAT_JSON) & (F.col("quality") != S.MALFORMED))
 
 
 def normalize_text(lines: DataFrame, as_of, value_col: str = "value", text_timestamps: bool = True) -> DataFrame:
     """Records of the non-blank lines that are not JSON."""
-    as_of_col = TS.as_of_literal(as_of)
-    routed = route_lines(lines, value_col).filter(F.col(_ROUTE) == X.ROUTE_TEXT)
-    fields = text_fields(F.col(_STRIPPED), F.col(value_col), as_of_col, text_timestamps)
-    return routed.select(*_passthrough(lines, value_col),
-                         *[fields[n].cast(S.RECORD_SCHEMA[n].dataType).alias(n) for n in S.RECORD_FIELDS])
+    recs = ingest_lines(lines, Profile("none"), as_of, value_col, text_timestamps)
+    return keep_where(recs, (F.col("original_format") == S.FORMAT_TEXT) & (F.col("quality") != S.MALFORMED))
 
 
 def quarantine_malformed(lines: DataFrame, as_of, value_col: str = "value") -> DataFrame:
     """Dead-letter records: blank lines and JSON lines that are not exactly one object."""
     as_of_col = TS.as_of_literal(as_of)
-    routed = route_lines(lines, value_col).filter(F.col(_ROUTE).isin(X.ROUTE_BLANK, "malformed"))
+    routed = route_lines(lines, value_col)
+    routed = keep_where(routed, F.col(_ROUTE).isin(X.ROUTE_BLANK, "malformed"))
     fields = malformed_fields(F.col(_ROUTE), F.col(value_col), as_of_col)
     return routed.select(*_passthrough(lines, value_col),
                          *[fields[n].cast(S.RECORD_SCHEMA[n].dataType).alias(n) for n in S.RECORD_FIELDS])
@@ -264,7 +304,7 @@ def quarantine_malformed(lines: DataFrame, as_of, value_col: str = "value") -> D
 
 def parsed_objects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """The JSON lines that parse as one object, with the object in column ``obj``."""
-    routed = route_lines(lines, value_col).filter(F.col(_ROUTE) == X.ROUTE_JSON)
+    routed = keep_where(route_lines(lines, value_col), F.col(_ROUTE) == X.ROUTE_JSON)
     return routed.select(*_passthrough(lines, value_col), F.col(_OBJ).alias("obj"))
 
 

@@ -73,17 +73,19 @@ def redact_records(records: DataFrame, policy: RedactionPolicy, redact_raw: bool
     ip_cols, secret_cols = [], []
     # metadata as parallel key and value arrays, so every pass is a single transform
     out = out.withColumn("_la_mk", F.map_keys("metadata")).withColumn("_la_mv", F.map_values("metadata"))
+    out = out.withColumn("_la_msg0", F.col("message"))
+    has_meta = F.size("_la_mv") > 0
     for i, step in enumerate(steps):
         pat, rep = F.lit(step.pattern), F.lit(step.replacement)
         mc, vc = f"_la_m{i}", f"_la_v{i}"
         out = out.withColumn(mc, F.coalesce(F.regexp_count(F.col("message"), pat), F.lit(0)).cast("long"))
-        out = out.withColumn(
-            vc,
-            F.aggregate(F.transform("_la_mv", lambda v: F.coalesce(F.regexp_count(v, pat), F.lit(0)).cast("long")),
-                        F.lit(0).cast("long"), lambda a, b: a + b),
-        )
+        meta_count = F.aggregate(
+            F.transform("_la_mv", lambda v: F.coalesce(F.regexp_count(v, pat), F.lit(0)).cast("long")),
+            F.lit(0).cast("long"), lambda a, b: a + b)
+        out = out.withColumn(vc, F.when(has_meta, meta_count).otherwise(F.lit(0).cast("long")))
         out = out.withColumn("message", F.regexp_replace(F.col("message"), pat, rep))
-        out = out.withColumn("_la_mv", F.transform("_la_mv", lambda v: F.regexp_replace(v, pat, rep)))
+        out = out.withColumn("_la_mv", F.when(has_meta, F.transform("_la_mv", lambda v: F.regexp_replace(v, pat, rep)))
+                             .otherwise(F.col("_la_mv")))
         (ip_cols if step.reason == P.REASON_IP else secret_cols).extend([mc, vc])
     zero = F.lit(0).cast("long")
     ip_total = sum((F.col(c) for c in ip_cols), zero)
@@ -95,10 +97,14 @@ def redact_records(records: DataFrame, policy: RedactionPolicy, redact_raw: bool
     out = out.withColumn("redactions", F.filter(reasons, lambda r: r["count"] > 0).cast(S.REDACTIONS))
     out = out.withColumn("metadata", F.map_from_arrays("_la_mk", "_la_mv").cast(S.METADATA))
     if redact_raw:
+        # a raw line equal to the message masks to the masked message; mask others in full
         out = out.withColumn(
-            "raw", F.when(F.col("raw") == S.RAW_JSON_PLACEHOLDER, F.col("raw")).otherwise(_mask_text(F.col("raw"), steps))
+            "raw",
+            F.when(F.col("raw") == S.RAW_JSON_PLACEHOLDER, F.col("raw"))
+            .when(F.col("raw") == F.col("_la_msg0"), F.col("message"))
+            .otherwise(_mask_text(F.col("raw"), steps)),
         )
-    return out.drop("_la_mk", "_la_mv", *ip_cols, *secret_cols).select(*records.columns)
+    return out.drop("_la_mk", "_la_mv", "_la_msg0", *ip_cols, *secret_cols).select(*records.columns)
 
 
 def redact_text(df: DataFrame, policy_steps: list[P.MaskStep], col: str = "text",

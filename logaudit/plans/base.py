@@ -57,31 +57,54 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def records(t: Tables, as_of: str = AS_OF, profile: str = DEFAULT_PROFILE) -> DataFrame:
+def fence(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Select ``cols`` and stop the optimizer from pushing later predicates below this point.
+
+    A filter or join on a column computed by the parse-and-mask chain would
+    otherwise be pushed below the projections that compute it, repeating
+    the whole chain inside the predicate (and generating very large code).
+    Re-emitting the row through a one-element ``inline`` keeps every later
+    predicate on the computed values. Selecting the needed columns first
+    lets the optimizer prune the rest of the chain.
+    """
+    picked = df.select(*cols) if cols else df
+    return picked.select(F.inline(F.array(F.struct(*[F.col(c) for c in picked.columns]))))
+
+
+def records(t: Tables, as_of: str = AS_OF, profile: str = DEFAULT_PROFILE,
+            cols: list[str] | None = None) -> DataFrame:
     """Normalized records of every log line (JSON, text or dead-letter)."""
-    return N.ingest_lines(t.read("log_lines"), t.profile(profile), as_of)
+    return fence(N.ingest_lines(t.read("log_lines"), t.profile(profile), as_of), cols)
 
 
-def redacted(t: Tables, as_of: str = AS_OF, policy: str = DEFAULT_POLICY) -> DataFrame:
-    return R.redact_records(records(t, as_of), t.policy(policy))
+def redacted(t: Tables, as_of: str = AS_OF, policy: str = DEFAULT_POLICY,
+             cols: list[str] | None = None) -> DataFrame:
+    recs = N.ingest_lines(t.read("log_lines"), t.profile(), as_of)
+    return fence(R.redact_records(recs, t.policy(policy)), cols)
+
+
+def _classified(t: Tables, as_of: str, policy: str, include_disabled: bool, with_fields: bool) -> DataFrame:
+    recs = N.ingest_lines(t.read("log_lines"), t.profile(), as_of)
+    if with_fields:
+        recs = C.extract_log_fields(recs)
+    return C.classify_records(R.redact_records(recs, t.policy(policy)), t.rules(include_disabled))
 
 
 def classified(t: Tables, as_of: str = AS_OF, policy: str = DEFAULT_POLICY, include_disabled: bool = False,
-               with_fields: bool = False) -> DataFrame:
+               with_fields: bool = False, cols: list[str] | None = None) -> DataFrame:
     """Records masked under ``policy`` and classified by the catalog.
 
     With ``with_fields`` the user name and source address are captured from
     the message before masking (columns ``user`` and ``src_ip``).
     """
-    recs = records(t, as_of)
-    if with_fields:
-        recs = C.extract_log_fields(recs)
-    return C.classify_records(R.redact_records(recs, t.policy(policy)), t.rules(include_disabled))
+    return fence(_classified(t, as_of, policy, include_disabled, with_fields), cols)
 
 
 def signals(t: Tables, as_of: str = AS_OF, policy: str = DEFAULT_POLICY, include_disabled: bool = False,
-            with_fields: bool = False) -> DataFrame:
-    return C.extract_signals(classified(t, as_of, policy, include_disabled, with_fields))
+            with_fields: bool = False, cols: list[str] | None = None) -> DataFrame:
+    """Classified records that matched a rule, tagged with their control."""
+    sig = C.extract_signals(_classified(t, as_of, policy, include_disabled, with_fields))
+    return fence(sig, cols)
 
 
 def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -103,5 +126,5 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
-__all__ = ["Tables", "tables", "prepare", "records", "redacted", "classified", "signals", "materialize",
-           "AS_OF"]
+__all__ = ["Tables", "tables", "prepare", "fence", "records", "redacted", "classified", "signals",
+           "materialize", "AS_OF"]

@@ -64,9 +64,8 @@ def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
     """One record per log line, stored as the records table."""
     t = B.tables(spark, folder)
-    recs = B.records(t)
     cols = ["line_id", "host", "file_path", "line_no", "received_at", *RECORD]
-    return B.materialize(recs.select(*cols), "records")
+    return B.materialize(B.records(t, cols=cols), "records")
 
 
 def ingest_by_host_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,13 +94,12 @@ def _maybe_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_HOSTS) -> DataFra
 def strict_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every line, or an error naming the count of malformed lines."""
     t = B.tables(spark, folder)
-    recs = N.strict_gate(B.records(t))
-    return recs.select("line_id", "quality")
+    return N.strict_gate(B.records(t, cols=["line_id", "quality"]))
 
 
 def _messages(spark: SparkSession, folder: str) -> tuple[B.Tables, DataFrame]:
     t = B.tables(spark, folder)
-    return t, B.records(t).select("line_id", "message")
+    return t, B.records(t, cols=["line_id", "message"])
 
 
 def mask_ips(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,27 +123,27 @@ def mask_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def redact_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records masked under the standard policy with the list of what was masked."""
     t = B.tables(spark, folder)
-    return B.redacted(t).select("line_id", *RECORD)
+    return B.redacted(t, cols=["line_id", *RECORD])
 
 
 def classify_records(spark: SparkSession, folder: str) -> DataFrame:
     """Masked records with at most one control each."""
     t = B.tables(spark, folder)
-    return B.classified(t).select("line_id", "rule_no", "control_id", "category", "description", *RECORD)
+    return B.classified(t, cols=["line_id", "rule_no", "control_id", "category", "description", *RECORD])
 
 
 def extract_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Records that matched a control, tagged with control and category."""
     t = B.tables(spark, folder)
-    return B.signals(t).select("line_id", "rule_no", "control_id", "category", *RECORD)
+    return B.signals(t, cols=["line_id", "rule_no", "control_id", "category", *RECORD])
 
 
 def account_events(spark: SparkSession, folder: str) -> DataFrame:
     """Account creation and deletion signals from the opt-in account rule."""
     t = B.tables(spark, folder)
-    sig = B.signals(t, include_disabled=True)
-    out = sig.filter(F.col("control_id") == ACCOUNT_CONTROL)
-    return out.select("line_id", "host", "timestamp", "message", "subject_id")
+    sig = B.signals(t, include_disabled=True,
+                    cols=["line_id", "host", "timestamp", "message", "subject_id", "control_id"])
+    return sig.filter(F.col("control_id") == ACCOUNT_CONTROL).drop("control_id")
 
 
 # Control that tracks account creation and removal.
@@ -155,8 +153,9 @@ ACCOUNT_CONTROL = "AC-2"
 def extract_log_fields(spark: SparkSession, folder: str) -> DataFrame:
     """User name and source address captured from messages before masking."""
     t = B.tables(spark, folder)
-    out = C.extract_log_fields(B.records(t).select("line_id", "message"))
-    return out.filter(F.col("user").isNotNull() | F.col("src_ip").isNotNull()).select("line_id", "user", "src_ip")
+    out = C.extract_log_fields(B.records(t, cols=["line_id", "message"]))
+    found = N.keep_where(out, F.col("user").isNotNull() | F.col("src_ip").isNotNull())
+    return found.select("line_id", "user", "src_ip")
 
 
 # The standard policy's passes written out for free text: IP addresses, the

@@ -27,19 +27,19 @@ def _lines(t: B.Tables) -> DataFrame:
     return t.read("ledger_lines").select(*LINE_COLS)
 
 
-def ledger_records(t: B.Tables) -> DataFrame:
-    return L.read_ledger_lines(_lines(t))
+def ledger_records(t: B.Tables, cols: list[str] | None = None) -> DataFrame:
+    return B.fence(L.read_ledger_lines(_lines(t)), cols)
 
 
-def ledger_signals(t: B.Tables) -> DataFrame:
+def ledger_signals(t: B.Tables, cols: list[str] | None = None) -> DataFrame:
     """Ledger records after re-tagging, with ``control_id`` and ``category``."""
-    return C.retag(ledger_records(t), t.rules())
+    return B.fence(C.retag(L.read_ledger_lines(_lines(t)), t.rules()), cols)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of the valid ledger lines."""
     t = B.tables(spark, folder)
-    return ledger_records(t).select("segment", "line_no", *RECORD)
+    return ledger_records(t, ["segment", "line_no", *RECORD])
 
 
 def verify_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def segment_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def retag_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Control and category of every record, classifying untagged ones now."""
     t = B.tables(spark, folder)
-    return ledger_signals(t).select("segment", "line_no", "control_id", "category", "retagged", "metadata")
+    return ledger_signals(t, ["segment", "line_no", "control_id", "category", "retagged", "metadata"])
 
 
 def fidelity_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,8 +194,8 @@ def quarter_export_seal(spark: SparkSession, folder: str) -> DataFrame:
 def audit_manifest(spark: SparkSession, folder: str, as_of: str = B.AS_OF) -> DataFrame:
     """The one-row audit manifest, also written as a JSON file with a Markdown rendering."""
     t = B.tables(spark, folder)
-    sig = B.materialize(ledger_signals(t).select("timestamp", "severity", "category", "message", "source",
-                                                 "subject_id", "outcome"), "manifest_signals")
+    sig = B.materialize(ledger_signals(t, ["timestamp", "severity", "category", "message", "source",
+                                            "subject_id", "outcome"]), "manifest_signals")
     vel = RP.signal_velocity(sig).first()
     fid = RP.fidelity_score(sig).agg(F.avg("fidelity").alias("m")).first()["m"]
     health = L.verify_ledger(_lines(t)).first()
@@ -256,7 +256,7 @@ def residual_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger records whose message, raw line or metadata still expose addresses or secrets."""
     t = B.tables(spark, folder)
     pats = [P.IPV4, P.TOKEN, *t.policy("strict").patterns]
-    recs = ledger_records(t).select("segment", "line_no", "message", "raw", "metadata")
+    recs = ledger_records(t, ["segment", "line_no", "message", "raw", "metadata"])
 
     def hits(c):
         return sum((F.coalesce(F.regexp_count(c, F.lit(p)), F.lit(0)) for p in pats), F.lit(0))
@@ -269,7 +269,7 @@ def residual_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     entries = F.array_sort(F.map_entries("metadata"))
     meta_hits = F.aggregate(F.transform(entries, lambda e: hits(e["value"])), F.lit(0), lambda a, b: a + b)
-    first_key = F.filter(entries, lambda e: any_hit(e["value"]))[0]["key"]
+    first_key = F.get(F.filter(entries, lambda e: any_hit(e["value"])), 0)["key"]
     field = (F.when(any_hit(F.col("message")), F.lit("message"))
              .when(any_hit(F.col("raw")), F.lit("raw"))
              .when(first_key.isNotNull(), F.concat(F.lit("metadata:"), first_key)))

@@ -23,45 +23,49 @@ LIVENESS_END = "2024-07-01T00:00:00Z"
 LIVENESS_WINDOW_SECS = 15 * 60
 # Run length assumed by the one-shot posture report.
 POSTURE_ELAPSED_SECS = 600
+# The catalog rule that detects failed sign-ins.
+FAILED_SIGN_IN_RULE = 1
 
 
 def control_heartbeat(spark: SparkSession, folder: str) -> DataFrame:
     """Per monitored host and required control: last signal before the check and status."""
     t = B.tables(spark, folder)
-    cl = B.classified(t).select("host", "received_at", "quality", "rule_no", "control_id", "timestamp").persist()
-    sig = cl.filter(F.col("rule_no").isNotNull())
-    return M.control_heartbeat(sig, cl, t.read("monitored_hosts"), HEARTBEAT_AT, HEARTBEAT_WINDOW_SECS)
+    cl = B.classified(t, cols=["host", "received_at", "quality", "control_id", "timestamp"])
+    return M.control_heartbeat(cl, t.read("monitored_hosts"), HEARTBEAT_AT, HEARTBEAT_WINDOW_SECS)
 
 
 def control_liveness(spark: SparkSession, folder: str) -> DataFrame:
     """Share of 2024-Q2 each control was live (a signal covers the next 15 minutes)."""
     t = B.tables(spark, folder)
     controls = [r.control_id for r in t.rules()]
-    return M.control_liveness(B.signals(t), controls, LIVENESS_START, LIVENESS_END, LIVENESS_WINDOW_SECS)
+    sig = B.signals(t, cols=["control_id", "timestamp"])
+    return M.control_liveness(sig, controls, LIVENESS_START, LIVENESS_END, LIVENESS_WINDOW_SECS)
 
 
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Host and minute pairs with more than 20 signals."""
     t = B.tables(spark, folder)
-    return M.volume_spikes(B.signals(t), "1 minute", 20)
+    return M.volume_spikes(B.signals(t, cols=["host", "timestamp", "quality"]), "1 minute", 20)
 
 
 def signals_by_host_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily signal and subject counts per host and control."""
     t = B.tables(spark, folder)
-    return M.signals_by_host_day(B.signals(t))
+    return M.signals_by_host_day(B.signals(t, cols=["host", "timestamp", "control_id", "subject_id"]))
 
 
 def posture_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One row of parse health over all lines."""
     t = B.tables(spark, folder)
-    return RP.posture_snapshot(B.classified(t), POSTURE_ELAPSED_SECS)
+    cl = B.classified(t, cols=["quality", "rule_no", "file_path"])
+    return RP.posture_snapshot(cl, POSTURE_ELAPSED_SECS)
 
 
 def host_posture(spark: SparkSession, folder: str) -> DataFrame:
     """Parse health per sending host."""
     t = B.tables(spark, folder)
-    out = RP.posture_counts(B.classified(t), F.col("rule_no").isNotNull(), ["host"])
+    cl = B.classified(t, cols=["host", "quality", "rule_no", "file_path"])
+    out = RP.posture_counts(cl, F.col("rule_no").isNotNull(), ["host"])
     return out.select("host", "processed", "skipped", "timestamp_fallbacks", "signals", "sources",
                       "success_rate", "band")
 
@@ -69,26 +73,21 @@ def host_posture(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_pulse(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records per 250 ms of arrival time over the last 60 ticks."""
     t = B.tables(spark, folder)
-    return M.ingest_pulse(B.records(t).select("received_at", "quality"), "received_at", 250, 60)
+    return M.ingest_pulse(B.records(t, cols=["received_at", "quality"]), "received_at", 250, 60)
 
 
 def throttle_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts under one global five-second cooldown, stored as the alert table."""
     t = B.tables(spark, folder)
-    sig = B.signals(t).select("timestamp", "control_id", F.col("rule_no"))
-    rules = {r.rule_no: r.description for r in t.rules()}
-    desc = F.lit(None).cast("string")
-    for n, d in rules.items():
-        desc = F.when(F.col("rule_no") == n, F.lit(d)).otherwise(desc)
-    alerts = M.throttle_alerts(sig.withColumn("description", desc))
+    sig = B.signals(t, cols=["timestamp", "control_id", "description"])
+    alerts = M.throttle_alerts(sig)
     return B.materialize(alerts, "alerts")
 
 
 def _failed_sign_ins(t: B.Tables) -> DataFrame:
     """Rule-1 signals under the default policy, with user and source address from the text."""
-    sig = B.signals(t, policy="default", with_fields=True)
-    first_rule = min(r.rule_no for r in t.rules())
-    return sig.filter(F.col("rule_no") == first_rule).withColumn(
+    sig = B.signals(t, policy="default", with_fields=True, cols=["rule_no", "user", "subject_id", "host"])
+    return sig.filter(F.col("rule_no") == FAILED_SIGN_IN_RULE).withColumn(
         "user", F.coalesce(F.col("user"), F.col("subject_id")))
 
 
@@ -101,15 +100,14 @@ def failed_auth_top_subjects(spark: SparkSession, folder: str) -> DataFrame:
 def brute_force_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses with at least 10 failed sign-ins in a five-minute window."""
     t = B.tables(spark, folder)
-    fails = B.signals(t, policy="default", with_fields=True)
-    first_rule = min(r.rule_no for r in t.rules())
-    return M.brute_force_sources(fails.filter(F.col("rule_no") == first_rule), "5 minutes", 10)
+    fails = B.signals(t, policy="default", with_fields=True, cols=["rule_no", "src_ip", "user", "host", "timestamp"])
+    return M.brute_force_sources(fails.filter(F.col("rule_no") == FAILED_SIGN_IN_RULE), "5 minutes", 10)
 
 
 def redaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Masked addresses and secrets per host and reason."""
     t = B.tables(spark, folder)
-    return M.redaction_summary(B.redacted(t))
+    return M.redaction_summary(B.redacted(t, cols=["host", "redactions"]))
 
 
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,13 +119,13 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-host percentiles of the delay from event time to arrival."""
     t = B.tables(spark, folder)
-    return M.ingest_lag_quantiles(B.records(t))
+    return M.ingest_lag_quantiles(B.records(t, cols=["host", "quality", "timestamp", "received_at"]))
 
 
 def approx_distinct_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Signals and approximate distinct subjects per control."""
     t = B.tables(spark, folder)
-    return M.approx_distinct_subjects(B.signals(t))
+    return M.approx_distinct_subjects(B.signals(t, cols=["control_id", "subject_id"]))
 
 
 def approx_top_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +133,7 @@ def approx_top_sources(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import classify as C
 
     t = B.tables(spark, folder)
-    addrs = C.extract_log_fields(B.records(t).select("message"))
+    addrs = B.fence(C.extract_log_fields(B.records(t, cols=["message"])), ["src_ip"])
     return M.top_sources(addrs, 0.01)
 
 

@@ -87,7 +87,7 @@ def report_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Signals appended to a new date-partitioned ledger, read back."""
     t = B.tables(spark, folder)
-    sig = B.signals(t).select("line_id", "control_id", *RECORD)
+    sig = B.signals(t, cols=["line_id", "control_id", *RECORD])
     ledger = fresh_path(spark, "ledger")
     L.append_ledger(sig, ledger)
     back = spark.read.parquet(ledger)
@@ -97,8 +97,8 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Signals merged into a ledger keyed by source position, twice, to show the merge is idempotent."""
     t = B.tables(spark, folder)
-    sig = B.materialize(B.signals(t).select("host", "file_path", "line_no", "received_at", "line_id",
-                                            "control_id", *RECORD), "upsert_batch")
+    sig = B.materialize(B.signals(t, cols=["host", "file_path", "line_no", "received_at", "line_id",
+                                           "control_id", *RECORD]), "upsert_batch")
     ledger = fresh_path(spark, "ledger")
     L.upsert_ledger(spark, sig, ledger, fresh_path(spark, "ledger_staging"))
     L.upsert_ledger(spark, sig, ledger, fresh_path(spark, "ledger_staging"))

@@ -13,13 +13,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "logaudit", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with UTC time, AQE and no web UI, for local runs and tests."""
-    b = SparkSession.builder.master(master).appName(app)
+    b = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for k, v in {**SESSION_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
