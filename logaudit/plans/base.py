@@ -31,7 +31,8 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return df if name in OPTION_TABLES else spread(df)
 
     def rules(self, include_disabled: bool = False) -> list[O.Rule]:
         return O.load_rules(self.read("control_rules"), include_disabled)
@@ -46,6 +47,24 @@ class Tables:
         return O.load_profiles(self.read("log_profiles"))
 
 
+# Small option tables: read once on the driver, never spread.
+OPTION_TABLES = {"control_rules", "redaction_policies", "log_profiles"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table at least as many partitions as the cluster has task slots.
+
+    Row-heavy work (parsing, regex masks) is CPU bound, so a table stored as
+    one large row group would otherwise run as one task. Large inputs
+    already have many splits and are returned unchanged; only inputs with
+    fewer splits than task slots pay one round-robin shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def prepare(spark: SparkSession) -> None:
     """Session settings every job relies on: UTC times, last duplicate JSON key wins."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
