@@ -193,7 +193,9 @@ def append_ledger(signals: DataFrame, path: str, json_copy: str | None = None) -
     ``json_copy`` the same rows are also appended as JSON Lines with
     microsecond UTC timestamps and null fields kept.
     """
-    rows = with_event_date(signals)
+    # rebalance: adaptive execution sizes the write tasks per event_date, splitting a busy
+    # date over several files and packing quiet dates together, instead of one file per task and date
+    rows = with_event_date(signals).hint("rebalance", "event_date")
     rows.write.mode("append").partitionBy("event_date").parquet(path)
     if json_copy:
         write_json_lines(rows, json_copy, partition_by="event_date")

@@ -134,6 +134,8 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -101,6 +101,27 @@ def fidelity_by_category(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# The same receipts in SQL (DuckDB dialect), for checking the Spark job.
+LEDGER_DIGEST_SQL = """
+SELECT segment,
+       count(*) AS line_count,
+       octet_length(encode(string_agg(line || chr(10), '' ORDER BY line_no))) AS byte_count,
+       sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS sha256
+FROM ledger_lines
+GROUP BY segment
+"""
+
+LEDGER_ROOT_DIGEST_SQL = """
+WITH d AS (
+  SELECT segment, sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS sha256
+  FROM ledger_lines GROUP BY segment
+)
+SELECT count(*) AS segments,
+       sha256(coalesce(string_agg(segment || chr(9) || sha256 || chr(10), '' ORDER BY segment), '')) AS root
+FROM d
+"""
+
+
 def ledger_digest(spark: SparkSession, folder: str) -> DataFrame:
     """SHA-256 receipt of every ledger segment."""
     t = B.tables(spark, folder)
@@ -164,7 +185,9 @@ def audit_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _segment_date(segment) -> F.Column:
-    return F.to_date(F.regexp_extract(segment, r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    """The ``event_date=YYYY-MM-DD`` part of a segment name as a date, else NULL."""
+    text = F.regexp_extract(segment, r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).cast("date")
 
 
 def quarter_export_seal(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,6 +110,32 @@ def redaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return M.redaction_summary(B.redacted(t, cols=["host", "redactions"]))
 
 
+# The same reports in SQL (DuckDB dialect), for checking the Spark jobs.
+REDELIVERED_LINES_SQL = """
+SELECT host, file_path, line_no,
+       count(*) AS deliveries,
+       min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       min(value) = max(value) AS same_value
+FROM log_lines
+GROUP BY host, file_path, line_no
+HAVING count(*) > 1
+"""
+
+HOST_ONBOARDING_COVERAGE_SQL = """
+WITH sending AS (
+  SELECT host, count(*) AS line_count, max(received_at) AS last_received FROM log_lines GROUP BY host
+)
+SELECT coalesce(s.host, m.host) AS host,
+       coalesce(s.line_count, 0) AS line_count,
+       CASE WHEN m.host IS NULL THEN 'unlisted'
+            WHEN m.retired_at IS NULL AND coalesce(s.line_count, 0) = 0 THEN 'silent'
+            WHEN m.retired_at IS NOT NULL AND s.last_received > m.retired_at THEN 'retired_sending'
+            ELSE 'ok' END AS status
+FROM sending s FULL OUTER JOIN monitored_hosts m ON s.host = m.host
+"""
+
+
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """File positions delivered more than once."""
     t = B.tables(spark, folder)

@@ -17,10 +17,16 @@ SESSION_DEFAULTS = {
 }
 
 
+# Throughput-oriented garbage collector for the (local) driver JVM: the line path
+# allocates many short-lived strings, and batch jobs do not need short pauses.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC"
+
+
 def build_session(master: str = "local[*]", app: str = "logaudit", shuffle_partitions: int = 8,
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with UTC time, AQE and no web UI, for local runs and tests."""
-    b = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
+    b = (SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
+         .config("spark.driver.extraJavaOptions", LOCAL_JAVA_OPTIONS))
     for k, v in {**SESSION_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
