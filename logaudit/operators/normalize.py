@@ -66,16 +66,18 @@ def route_lines(lines: DataFrame, value_col: str = "value", json_only_col: str |
     malformed.
     """
     stripped = X.strip_line(F.col(value_col))
-    staged = lines.withColumn(_STRIPPED, stripped).withColumn(_ROUTE, X.route(F.col(_STRIPPED)))
+    staged = lines.withColumns({_STRIPPED: stripped})
+    route = X.route(F.col(_STRIPPED))
     # parse once into its own column; the checks below read it several times
-    staged = staged.withColumn(_WRAPPED, F.when(F.col(_ROUTE) == X.ROUTE_JSON, J.wrap_exact(F.col(_STRIPPED))))
+    staged = staged.withColumns({_ROUTE: route,
+                                 _WRAPPED: F.when(route == X.ROUTE_JSON, J.wrap_exact(F.col(_STRIPPED)))})
     obj = J.first_element(J.exact_or_null(F.col(_WRAPPED), F.col(_STRIPPED)))
-    parsed = staged.withColumn(_OBJ, obj).drop(_WRAPPED)
     # a text that starts with '{' and parses as exactly one value is an object
-    bad = (F.col(_ROUTE) == X.ROUTE_JSON) & F.col(_OBJ).isNull()
+    bad = (F.col(_ROUTE) == X.ROUTE_JSON) & obj.isNull()
     if json_only_col is not None:
         bad = bad | (F.coalesce(F.col(json_only_col), F.lit(False)) & (F.col(_ROUTE) != X.ROUTE_JSON))
-    return parsed.withColumn(_ROUTE, F.when(bad, F.lit("malformed")).otherwise(F.col(_ROUTE)))
+    staged = staged.withColumns({_OBJ: obj, _ROUTE: F.when(bad, F.lit("malformed")).otherwise(F.col(_ROUTE))})
+    return staged.drop(_WRAPPED)
 
 
 def metadata_from(obj: Column, paths) -> Column:
@@ -153,21 +155,26 @@ def _staged(routed: DataFrame, profiles: dict[str, Profile] | Profile, profile_c
     is_json = F.col(_ROUTE) == X.ROUTE_JSON
     obj = F.col(_OBJ)
 
-    def pick(field: str) -> Column:
-        if isinstance(profiles, Profile):
-            return json_raw_fields(obj, profiles)[field]
-        expr = None
-        for name, prof in sorted(profiles.items()):
-            cond = F.col(profile_col) == name
-            v = json_raw_fields(obj, prof)[field]
-            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-        return expr
+    if isinstance(profiles, Profile):
+        fields = json_raw_fields(obj, profiles)
+
+        def pick(field: str) -> Column:
+            return fields[field]
+    else:
+        per_profile = {name: json_raw_fields(obj, prof) for name, prof in sorted(profiles.items())}
+
+        def pick(field: str) -> Column:
+            expr = None
+            for name, f in per_profile.items():
+                cond = F.col(profile_col) == name
+                expr = F.when(cond, f[field]) if expr is None else expr.when(cond, f[field])
+            return expr
 
     cols = {c: F.when(is_json, pick(f)) for f, c in _JSON_COLS.items()}
-    staged = routed.withColumns(cols)
-    staged = staged.withColumn(_JSON_TS, TS.parse_timestamp(F.col(_JSON_COLS["ts_text"])))
     text_ts = TS.parse_text_prefix(F.col(_STRIPPED), as_of) if text_timestamps else F.lit(None).cast("timestamp")
-    return staged.withColumn(_TEXT_TS, F.when(F.col(_ROUTE) == X.ROUTE_TEXT, text_ts))
+    cols[_TEXT_TS] = F.when(F.col(_ROUTE) == X.ROUTE_TEXT, text_ts)
+    staged = routed.withColumns(cols)
+    return staged.withColumns({_JSON_TS: TS.parse_timestamp(F.col(_JSON_COLS["ts_text"]))})
 
 
 def json_raw_fields(obj: Column, profile: Profile) -> dict[str, Column]:

@@ -67,44 +67,45 @@ def redact_records(records: DataFrame, policy: RedactionPolicy, redact_raw: bool
     Masking`` (built-in token rule and custom patterns together); zero
     counts are left out. ``raw`` is masked with the same passes but not
     counted, except the JSON placeholder, which holds no text.
+
+    Each pass is one projection: it counts and replaces on the previous
+    pass's output, so every regular expression runs once per value.
     """
     steps = policy.steps()
-    out = records
-    ip_cols, secret_cols = [], []
+    zero = F.lit(0).cast("long")
     # metadata as parallel key and value arrays, so every pass is a single transform
-    out = out.withColumn("_la_mk", F.map_keys("metadata")).withColumn("_la_mv", F.map_values("metadata"))
-    out = out.withColumn("_la_msg0", F.col("message"))
+    out = records.withColumns({
+        "_la_mk": F.map_keys("metadata"), "_la_mv": F.map_values("metadata"), "_la_msg0": F.col("message"),
+        "_la_ip": zero, "_la_secret": zero,
+    })
     has_meta = F.size("_la_mv") > 0
-    for i, step in enumerate(steps):
+    for step in steps:
         pat, rep = F.lit(step.pattern), F.lit(step.replacement)
-        mc, vc = f"_la_m{i}", f"_la_v{i}"
-        out = out.withColumn(mc, F.coalesce(F.regexp_count(F.col("message"), pat), F.lit(0)).cast("long"))
-        meta_count = F.aggregate(
+        msg_count = F.coalesce(F.regexp_count(F.col("message"), pat), F.lit(0)).cast("long")
+        meta_count = F.when(has_meta, F.aggregate(
             F.transform("_la_mv", lambda v: F.coalesce(F.regexp_count(v, pat), F.lit(0)).cast("long")),
-            F.lit(0).cast("long"), lambda a, b: a + b)
-        out = out.withColumn(vc, F.when(has_meta, meta_count).otherwise(F.lit(0).cast("long")))
-        out = out.withColumn("message", F.regexp_replace(F.col("message"), pat, rep))
-        out = out.withColumn("_la_mv", F.when(has_meta, F.transform("_la_mv", lambda v: F.regexp_replace(v, pat, rep)))
-                             .otherwise(F.col("_la_mv")))
-        (ip_cols if step.reason == P.REASON_IP else secret_cols).extend([mc, vc])
-    zero = F.lit(0).cast("long")
-    ip_total = sum((F.col(c) for c in ip_cols), zero)
-    secret_total = sum((F.col(c) for c in secret_cols), zero)
+            F.lit(0).cast("long"), lambda a, b: a + b)).otherwise(zero)
+        total = "_la_ip" if step.reason == P.REASON_IP else "_la_secret"
+        out = out.withColumns({
+            total: F.col(total) + msg_count + meta_count,
+            "message": F.regexp_replace(F.col("message"), pat, rep),
+            "_la_mv": F.when(has_meta, F.transform("_la_mv", lambda v: F.regexp_replace(v, pat, rep)))
+            .otherwise(F.col("_la_mv")),
+        })
     reasons = F.array(
-        F.struct(F.lit(P.REASON_IP).alias("reason"), ip_total.alias("count")),
-        F.struct(F.lit(P.REASON_SECRET).alias("reason"), secret_total.alias("count")),
+        F.struct(F.lit(P.REASON_IP).alias("reason"), F.col("_la_ip").alias("count")),
+        F.struct(F.lit(P.REASON_SECRET).alias("reason"), F.col("_la_secret").alias("count")),
     )
-    out = out.withColumn("redactions", F.filter(reasons, lambda r: r["count"] > 0).cast(S.REDACTIONS))
-    out = out.withColumn("metadata", F.map_from_arrays("_la_mk", "_la_mv").cast(S.METADATA))
+    final = {
+        "redactions": F.filter(reasons, lambda r: r["count"] > 0).cast(S.REDACTIONS),
+        "metadata": F.map_from_arrays("_la_mk", "_la_mv").cast(S.METADATA),
+    }
     if redact_raw:
         # a raw line equal to the message masks to the masked message; mask others in full
-        out = out.withColumn(
-            "raw",
-            F.when(F.col("raw") == S.RAW_JSON_PLACEHOLDER, F.col("raw"))
-            .when(F.col("raw") == F.col("_la_msg0"), F.col("message"))
-            .otherwise(_mask_text(F.col("raw"), steps)),
-        )
-    return out.drop("_la_mk", "_la_mv", "_la_msg0", *ip_cols, *secret_cols).select(*records.columns)
+        final["raw"] = (F.when(F.col("raw") == S.RAW_JSON_PLACEHOLDER, F.col("raw"))
+                        .when(F.col("raw") == F.col("_la_msg0"), F.col("message"))
+                        .otherwise(_mask_text(F.col("raw"), steps)))
+    return out.withColumns(final).select(*records.columns)
 
 
 def redact_text(df: DataFrame, policy_steps: list[P.MaskStep], col: str = "text",

@@ -8,7 +8,7 @@ pruning and filter pushdown do the rest.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +34,29 @@ class Tables:
         df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
         return df if name in OPTION_TABLES else spread(df)
 
+    _options: dict = field(default_factory=dict)
+
+    def _option(self, key, load):
+        """Option tables are read once per job (they are small and fixed)."""
+        if key not in self._options:
+            self._options[key] = load()
+        return self._options[key]
+
     def rules(self, include_disabled: bool = False) -> list[O.Rule]:
-        return O.load_rules(self.read("control_rules"), include_disabled)
+        return self._option(("rules", include_disabled),
+                            lambda: O.load_rules(self.read("control_rules"), include_disabled))
 
     def policy(self, name: str = DEFAULT_POLICY) -> O.RedactionPolicy:
-        return O.load_policy(self.read("redaction_policies"), name)
-
-    def profile(self, name: str = DEFAULT_PROFILE) -> O.Profile:
-        return O.load_profile(self.read("log_profiles"), name)
+        return self._option(("policy", name), lambda: O.load_policy(self.read("redaction_policies"), name))
 
     def profiles(self) -> dict[str, O.Profile]:
-        return O.load_profiles(self.read("log_profiles"))
+        return self._option("profiles", lambda: O.load_profiles(self.read("log_profiles")))
+
+    def profile(self, name: str = DEFAULT_PROFILE) -> O.Profile:
+        profiles = self.profiles()
+        if name not in profiles:
+            raise KeyError(f"no log profile named {name!r}")
+        return profiles[name]
 
 
 # Small option tables: read once on the driver, never spread.
