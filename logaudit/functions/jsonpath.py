@@ -60,15 +60,30 @@ def is_string(x: Column) -> Column:
     return F.schema_of_variant(x) == "STRING"
 
 
-def string_at(v: Column, dotted: str) -> Column:
-    """The text at a dotted path when the value there is a JSON string, else NULL."""
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT")
+
+
+def is_number(x: Column) -> Column:
+    kind = F.schema_of_variant(x)
+    return kind.isin(*_NUMBER_TYPES) | F.startswith(kind, F.lit("DECIMAL"))
+
+
+def string_at(v: Column, dotted: str, accept_numbers: bool = False) -> Column:
+    """The text at a dotted path when the value there is a JSON string, else NULL.
+
+    With ``accept_numbers`` a JSON number also counts, as its JSON text.
+    """
     x = value_at(v, dotted)
+    if accept_numbers:
+        return F.when(is_string(x), F.try_variant_get(x, "$", "string")).when(is_number(x), F.to_json(x))
     return F.when(is_string(x), F.try_variant_get(x, "$", "string"))
 
 
-def first_string(v: Column, paths: list[str]) -> Column:
-    """The first JSON string found along ``paths``, in order."""
-    return F.coalesce(*[string_at(v, p) for p in paths]) if paths else F.lit(None).cast("string")
+def first_string(v: Column, paths: list[str], accept_numbers: bool = False) -> Column:
+    """The first JSON string (or number, when accepted) found along ``paths``, in order."""
+    if not paths:
+        return F.lit(None).cast("string")
+    return F.coalesce(*[string_at(v, p, accept_numbers) for p in paths])
 
 
 def json_text_at(v: Column, dotted: str) -> Column:

@@ -151,17 +151,17 @@ _TEXT_TS = "_la_t_ts"
 
 
 def _staged(routed: DataFrame, profiles: dict[str, Profile] | Profile, profile_col: str | None,
-            as_of: Column, text_timestamps: bool) -> DataFrame:
+            as_of: Column, text_timestamps: bool, accept_numbers: bool = False) -> DataFrame:
     is_json = F.col(_ROUTE) == X.ROUTE_JSON
     obj = F.col(_OBJ)
 
     if isinstance(profiles, Profile):
-        fields = json_raw_fields(obj, profiles)
+        fields = json_raw_fields(obj, profiles, accept_numbers)
 
         def pick(field: str) -> Column:
             return fields[field]
     else:
-        per_profile = {name: json_raw_fields(obj, prof) for name, prof in sorted(profiles.items())}
+        per_profile = {name: json_raw_fields(obj, prof, accept_numbers) for name, prof in sorted(profiles.items())}
 
         def pick(field: str) -> Column:
             expr = None
@@ -177,20 +177,25 @@ def _staged(routed: DataFrame, profiles: dict[str, Profile] | Profile, profile_c
     return staged.withColumns({_JSON_TS: TS.parse_timestamp(F.col(_JSON_COLS["ts_text"]))})
 
 
-def json_raw_fields(obj: Column, profile: Profile) -> dict[str, Column]:
-    """Field lookups of a parsed JSON object under a profile, before timestamp parsing."""
+def json_raw_fields(obj: Column, profile: Profile, accept_numbers: bool = False) -> dict[str, Column]:
+    """Field lookups of a parsed JSON object under a profile, before timestamp parsing.
+
+    Only JSON strings count as found. With ``accept_numbers`` the timestamp,
+    subject and outcome also accept JSON numbers (as their JSON text), so
+    ``{"uid": 7, "status": 403, "timestamp": 1700000000}`` is read as well.
+    """
     return {
         "message": F.coalesce(J.first_string(obj, _with_first(profile.message_field, MESSAGE_KEYS)), F.to_json(obj)),
         "severity": J.first_string(obj, _with_first(profile.severity_field, SEVERITY_KEYS)),
         "source": J.string_at(obj, profile.source_field) if profile.source_field else _null_str(),
-        "ts_text": J.string_at(obj, profile.timestamp_field or "timestamp"),
-        "subject_id": J.first_string(obj, SUBJECT_KEYS),
-        "outcome": J.first_string(obj, OUTCOME_KEYS),
+        "ts_text": J.string_at(obj, profile.timestamp_field or "timestamp", accept_numbers),
+        "subject_id": J.first_string(obj, SUBJECT_KEYS, accept_numbers),
+        "outcome": J.first_string(obj, OUTCOME_KEYS, accept_numbers),
         "metadata": metadata_from(obj, profile.metadata_paths),
     }
 
 
-def _staged_json_fields(as_of: Column) -> dict[str, Column]:
+def _staged_json_fields(as_of: Column, raw: Column, keep_raw: bool) -> dict[str, Column]:
     ts = F.col(_JSON_TS)
     return {
         "timestamp": F.coalesce(ts, as_of),
@@ -200,7 +205,7 @@ def _staged_json_fields(as_of: Column) -> dict[str, Column]:
         "subject_id": F.col(_JSON_COLS["subject_id"]),
         "outcome": F.col(_JSON_COLS["outcome"]),
         "metadata": F.col(_JSON_COLS["metadata"]),
-        "raw": F.lit(S.RAW_JSON_PLACEHOLDER),
+        "raw": raw if keep_raw else F.lit(S.RAW_JSON_PLACEHOLDER),
         "original_format": F.lit(S.FORMAT_JSON),
         "quality": F.when(ts.isNotNull(), F.lit(S.SUCCESS)).otherwise(F.lit(S.PARTIAL)),
         "redactions": empty_redactions(),
@@ -226,12 +231,12 @@ def _staged_text_fields(raw: Column, as_of: Column) -> dict[str, Column]:
 
 
 def _records_from_stage(staged: DataFrame, keep: list[str], value_col: str, as_of: Column,
-                        extra: list[Column] | None = None) -> DataFrame:
+                        extra: list[Column] | None = None, keep_raw: bool = False) -> DataFrame:
     route = F.col(_ROUTE)
     raw = F.col(value_col)
     bad = malformed_fields(route, raw, as_of)
     branches = [
-        (X.ROUTE_JSON, _staged_json_fields(as_of)),
+        (X.ROUTE_JSON, _staged_json_fields(as_of, raw, keep_raw)),
         (X.ROUTE_TEXT, _staged_text_fields(raw, as_of)),
         ("malformed", bad),
         (X.ROUTE_BLANK, bad),
@@ -241,19 +246,26 @@ def _records_from_stage(staged: DataFrame, keep: list[str], value_col: str, as_o
 
 def ingest_lines(lines: DataFrame, profile: Profile, as_of, value_col: str = "value",
                  text_timestamps: bool = True, keep_value: bool = False,
-                 json_only_col: str | None = None) -> DataFrame:
+                 json_only_col: str | None = None, accept_numbers: bool = False,
+                 keep_raw: bool = False) -> DataFrame:
     """One record per input line: JSON, text or dead-letter, chosen per row.
 
     Every other input column (ids, host, file path, arrival time) passes
     through, so the result keys back to its source. The line count is kept
     exactly: no deduplication, no filtering.
+
+    Options: ``text_timestamps=False`` gives text lines the ``as_of`` time
+    instead of reading a leading stamp; ``accept_numbers`` lets JSON numbers
+    count for timestamp, subject and outcome; ``keep_raw`` stores a JSON
+    line itself as ``raw`` instead of the placeholder (mask it with a policy
+    that covers quoted keys before it reaches a ledger).
     """
     as_of_col = TS.as_of_literal(as_of)
     routed = route_lines(lines, value_col, json_only_col)
-    staged = _staged(routed, profile, None, as_of_col, text_timestamps)
+    staged = _staged(routed, profile, None, as_of_col, text_timestamps, accept_numbers)
     keep = _passthrough(lines, value_col) + ([value_col] if keep_value else [])
     keep = [c for c in keep if c != json_only_col]
-    return _records_from_stage(staged, keep, value_col, as_of_col)
+    return _records_from_stage(staged, keep, value_col, as_of_col, keep_raw=keep_raw)
 
 
 def ingest_lines_by_profile(lines: DataFrame, profiles: dict[str, Profile], profile_col: str, as_of,
