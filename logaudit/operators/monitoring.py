@@ -118,12 +118,15 @@ def ingest_pulse(records: DataFrame, time_col: str = "received_at", tick_ms: int
     empty ticks give 0, so there are always ``n`` rows.
     """
     tick_us = tick_ms * 1000
-    tick = F.floor(F.unix_micros(F.col(time_col)) / F.lit(tick_us))
-    last = records.agg(F.max(tick).alias("_la_last"))
-    ticks = last.select(F.explode(F.sequence(F.col("_la_last") - (n - 1), F.col("_la_last"))).alias("_la_t"))
-    counts = (records.filter(F.col("quality") != S.MALFORMED).withColumn("_la_t", tick)
-              .join(F.broadcast(last), F.col("_la_t") >= F.col("_la_last") - (n - 1))
-              .groupBy("_la_t").agg(F.count(F.lit(1)).cast("long").alias("record_count")))
+    tick = F.floor(F.unix_micros(F.col(time_col)) / F.lit(tick_us)).cast("long")
+    last = records.agg(F.max(tick).alias("t")).first()["t"]
+    spark = records.sparkSession
+    if last is None:
+        return spark.createDataFrame([], "tick_start timestamp, record_count bigint")
+    first = last - (n - 1)
+    ticks = spark.range(first, last + 1).select(F.col("id").alias("_la_t"))
+    counts = (records.filter((F.col("quality") != S.MALFORMED) & (tick >= first))
+              .groupBy(tick.alias("_la_t")).agg(F.count(F.lit(1)).cast("long").alias("record_count")))
     out = ticks.join(counts, "_la_t", "left")
     return out.select(
         F.timestamp_micros(F.col("_la_t") * F.lit(tick_us)).alias("tick_start"),
@@ -292,10 +295,9 @@ def top_sources(addresses: DataFrame, min_share: float = 0.01) -> DataFrame:
     addresses at or above the share.
     """
     per_ip = addresses.filter(F.col("src_ip").isNotNull()).groupBy("src_ip").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"))
-    total = per_ip.agg(F.sum("lines").alias("_la_n"))
-    return per_ip.crossJoin(F.broadcast(total)).filter(F.col("lines") >= F.col("_la_n") * min_share).select(
-        "src_ip", "lines")
+        F.count(F.lit(1)).cast("long").alias("lines")).persist()
+    total = per_ip.agg(F.sum("lines").alias("n")).first()["n"] or 0
+    return per_ip.filter(F.col("lines") >= F.lit(total * min_share)).select("src_ip", "lines")
 
 
 def host_onboarding_coverage(lines: DataFrame, hosts: DataFrame) -> DataFrame:
