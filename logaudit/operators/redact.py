@@ -7,9 +7,10 @@ one and its matches are counted on that same input, so the counts are the
 number of replacements made.
 
 The message column runs the passes as ordinary codegen expressions, one
-projection per pass, so each regular expression runs once per row. Map
-values (record metadata) go through one higher-order ``transform`` per
-pass. Nothing shuffles.
+projection per pass: a pattern is first searched for, and counted and
+replaced only where it occurs, so a value that holds no secret costs one
+scan per pattern. Map values (record metadata) go through one higher-order
+``transform`` per pass. Nothing shuffles.
 """
 
 from __future__ import annotations
@@ -24,18 +25,17 @@ from ..options import RedactionPolicy
 
 def mask_column(df: DataFrame, col: str, steps: list[P.MaskStep], count_col: str | None) -> DataFrame:
     """Apply ``steps`` in order to ``col``; add the total replacements as ``count_col``."""
-    out = df
-    counts = []
-    for i, step in enumerate(steps):
-        if count_col is not None:
-            c = f"_la_cnt_{count_col}_{i}"
-            out = out.withColumn(c, F.coalesce(F.regexp_count(F.col(col), F.lit(step.pattern)), F.lit(0)).cast("long"))
-            counts.append(c)
-        out = out.withColumn(col, F.regexp_replace(F.col(col), F.lit(step.pattern), F.lit(step.replacement)))
+    out = df.withColumns({"_la_total": F.lit(0).cast("long")})
+    for step in steps:
+        pat = F.lit(step.pattern)
+        hit = F.coalesce(F.col(col).rlike(step.pattern), F.lit(False))
+        out = out.withColumns({
+            "_la_total": F.col("_la_total") + F.when(hit, F.regexp_count(F.col(col), pat)).otherwise(F.lit(0)),
+            col: F.when(hit, F.regexp_replace(F.col(col), pat, F.lit(step.replacement))).otherwise(F.col(col)),
+        })
     if count_col is not None:
-        total = sum((F.col(c) for c in counts), F.lit(0).cast("long"))
-        out = out.withColumn(count_col, total.cast("long")).drop(*counts)
-    return out
+        return out.withColumnRenamed("_la_total", count_col)
+    return out.drop("_la_total")
 
 
 def mask_ips(df: DataFrame, col: str = "message", count_col: str = "ip_count") -> DataFrame:
@@ -81,14 +81,16 @@ def redact_records(records: DataFrame, policy: RedactionPolicy, redact_raw: bool
     has_meta = F.size("_la_mv") > 0
     for step in steps:
         pat, rep = F.lit(step.pattern), F.lit(step.replacement)
-        msg_count = F.coalesce(F.regexp_count(F.col("message"), pat), F.lit(0)).cast("long")
+        # a failed search is one scan; count and replace run only where the pattern occurs
+        hit = F.coalesce(F.col("message").rlike(step.pattern), F.lit(False))
+        msg_count = F.when(hit, F.regexp_count(F.col("message"), pat)).otherwise(F.lit(0)).cast("long")
         meta_count = F.when(has_meta, F.aggregate(
             F.transform("_la_mv", lambda v: F.coalesce(F.regexp_count(v, pat), F.lit(0)).cast("long")),
             F.lit(0).cast("long"), lambda a, b: a + b)).otherwise(zero)
         total = "_la_ip" if step.reason == P.REASON_IP else "_la_secret"
         out = out.withColumns({
             total: F.col(total) + msg_count + meta_count,
-            "message": F.regexp_replace(F.col("message"), pat, rep),
+            "message": F.when(hit, F.regexp_replace(F.col("message"), pat, rep)).otherwise(F.col("message")),
             "_la_mv": F.when(has_meta, F.transform("_la_mv", lambda v: F.regexp_replace(v, pat, rep)))
             .otherwise(F.col("_la_mv")),
         })
@@ -114,14 +116,14 @@ def redact_text(df: DataFrame, policy_steps: list[P.MaskStep], col: str = "text"
 
     A null text stays null with zero counts.
     """
-    out = df
-    ip_cols, secret_cols = [], []
-    for i, step in enumerate(policy_steps):
-        c = f"_la_c{i}"
-        out = out.withColumn(c, F.coalesce(F.regexp_count(F.col(col), F.lit(step.pattern)), F.lit(0)).cast("long"))
-        out = out.withColumn(col, F.regexp_replace(F.col(col), F.lit(step.pattern), F.lit(step.replacement)))
-        (ip_cols if step.reason == P.REASON_IP else secret_cols).append(c)
     zero = F.lit(0).cast("long")
-    out = out.withColumn(ip_count_col, sum((F.col(c) for c in ip_cols), zero))
-    out = out.withColumn(secret_count_col, sum((F.col(c) for c in secret_cols), zero))
-    return out.drop(*ip_cols, *secret_cols)
+    out = df.withColumns({ip_count_col: zero, secret_count_col: zero})
+    for step in policy_steps:
+        pat = F.lit(step.pattern)
+        hit = F.coalesce(F.col(col).rlike(step.pattern), F.lit(False))
+        total = ip_count_col if step.reason == P.REASON_IP else secret_count_col
+        out = out.withColumns({
+            total: F.col(total) + F.when(hit, F.regexp_count(F.col(col), pat)).otherwise(zero),
+            col: F.when(hit, F.regexp_replace(F.col(col), pat, F.lit(step.replacement))).otherwise(F.col(col)),
+        })
+    return out
