@@ -41,12 +41,14 @@ def control_liveness(signals: DataFrame, controls: list[str], start, end,
     t = F.unix_micros(F.col("timestamp"))
     s = F.greatest(t, p0)
     e = F.least(t + F.lit(window_secs * MICROS), p1)
+    # covers outside the period stay as empty pieces, so every signalled control keeps a row
     covers = (signals.filter(F.col("control_id").isNotNull())
-              .select("control_id", s.alias("s"), e.alias("e")).filter(F.col("e") > F.col("s")))
+              .select("control_id", s.alias("s"), F.greatest(e, s).alias("e")))
     b = F.lit(bucket_secs * MICROS)
     first_b = F.floor(F.col("s") / b)
     last_b = F.floor((F.col("e") - 1) / b)
-    pieces = covers.withColumn("_la_b", F.explode(F.sequence(first_b, last_b)))
+    buckets = F.when(F.col("e") > F.col("s"), F.sequence(first_b, last_b)).otherwise(F.array(first_b))
+    pieces = covers.withColumn("_la_b", F.explode(buckets))
     pieces = pieces.select(
         "control_id", "_la_b",
         F.greatest(F.col("s"), F.col("_la_b") * b).alias("s"),
@@ -58,8 +60,7 @@ def control_liveness(signals: DataFrame, controls: list[str], start, end,
     live = pieces.withColumn("_la_gain", gain).groupBy("control_id").agg(F.sum("_la_gain").alias("_la_us"))
     spark = signals.sparkSession
     listed = spark.createDataFrame([(c,) for c in sorted(set(controls))], "control_id string")
-    seen = signals.select("control_id").filter(F.col("control_id").isNotNull()).distinct()
-    every = listed.unionByName(seen).distinct()
+    every = listed.join(live.select("control_id"), "control_id", "full_outer")
     period = (p1 - p0) / F.lit(MICROS)
     out = every.join(live, "control_id", "left").select(
         "control_id", (F.coalesce(F.col("_la_us"), F.lit(0)) / F.lit(float(MICROS))).cast("double").alias("live_seconds"))
@@ -161,7 +162,8 @@ def throttle_alerts(signals: DataFrame, cooldown: int = 5, chunk_secs: int = 86_
     volume) and each chunk keeps the alerts of its actual entry state.
     """
     per_sec = signals_per_second(signals)
-    per_sec = per_sec.withColumn("chunk", F.floor(F.col("sec") / F.lit(chunk_secs)).cast("long"))
+    # one row per second that has signals: kept for the walk and for the final join
+    per_sec = per_sec.withColumn("chunk", F.floor(F.col("sec") / F.lit(chunk_secs)).cast("long")).persist()
 
     out_schema = "chunk long, entry int, sec long, exit int"
 
