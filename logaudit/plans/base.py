@@ -89,17 +89,8 @@ def tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def fence(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Select ``cols`` and stop the optimizer from pushing later predicates below this point.
-
-    A filter or join on a column computed by the parse-and-mask chain would
-    otherwise be pushed below the projections that compute it, repeating
-    the whole chain inside the predicate (and generating very large code).
-    Re-emitting the row through a one-element ``inline`` keeps every later
-    predicate on the computed values. Selecting the needed columns first
-    lets the optimizer prune the rest of the chain.
-    """
-    picked = df.select(*cols) if cols else df
-    return picked.select(F.inline(F.array(F.struct(*[F.col(c) for c in picked.columns]))))
+    """See :func:`logaudit.operators.normalize.fence`."""
+    return N.fence(df, cols)
 
 
 def records(t: Tables, as_of: str = AS_OF, profile: str = DEFAULT_PROFILE,
