@@ -170,11 +170,11 @@ def export_quarter(t: B.Tables, out_dir: str, start: str = QUARTER_START, end: s
     """
     spark = t.spark
     rows = B.materialize(quarter_signals(t, start, end).select(*EXPORT_COLS), "export_rows")
-    L.write_json_lines(rows, f"{out_dir}/records", mode="overwrite")
+    L.write_json_lines(rows, f"{out_dir}/records", mode="errorifexists")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(f"{out_dir}/records")
              .select(F.element_at(F.split("path", "/"), -1).alias("file"),
                      F.sha2("content", 256).alias("sha256"), F.col("length").alias("bytes")))
-    files.coalesce(1).write.mode("overwrite").json(f"{out_dir}/receipts")
+    files.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/receipts")
     return rows
 
 
