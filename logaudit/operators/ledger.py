@@ -240,7 +240,7 @@ def upsert_ledger(spark: SparkSession, signals: DataFrame, path: str, staging: s
         pool = incoming
     w = Window.partitionBy(*key).orderBy(F.col("received_at").asc_nulls_last(), F.col("line_id").asc_nulls_last())
     winners = pool.withColumn("_la_rank", F.row_number().over(w)).filter(F.col("_la_rank") == 1).drop("_la_rank")
-    winners.write.mode("overwrite").partitionBy("event_date").parquet(staging)
+    winners.write.mode("errorifexists").partitionBy("event_date").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 

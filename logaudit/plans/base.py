@@ -139,7 +139,7 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     path = fresh_path(spark, name)
     if partition_by:
         df = df.hint("rebalance", partition_by)
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
