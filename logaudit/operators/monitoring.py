@@ -99,6 +99,43 @@ def control_heartbeat(classified: DataFrame, hosts: DataFrame, check_time, windo
     return j.select("host", "control_id", "last_seen", status.alias("status"))
 
 
+def control_gaps(signals: DataFrame, hosts: DataFrame, start, end) -> DataFrame:
+    """Per monitored host and required control: signals in ``[start, end)`` and the longest silence.
+
+    The longest silence is the largest stretch without a signal inside the
+    period, counting from the period start to the first signal and from the
+    last signal to the period end (the whole period when there is none).
+    Gaps inside a day are found with a window per host, control and day;
+    gaps across days with a second window over one summary row per day, so
+    a busy host or control never puts all its signals into one task.
+    """
+    p0, p1 = _ts(start), _ts(end)
+    us = F.unix_micros
+    sig = (signals.filter(F.col("control_id").isNotNull() & (F.col("timestamp") >= p0) & (F.col("timestamp") < p1))
+           .select("host", "control_id", us("timestamp").alias("t"), F.to_date("timestamp").alias("day")))
+    w_day = Window.partitionBy("host", "control_id", "day").orderBy("t")
+    inner = sig.withColumn("_la_gap", F.col("t") - F.lag("t").over(w_day))
+    days = inner.groupBy("host", "control_id", "day").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"),
+        F.max("_la_gap").alias("inner_gap"))
+    w_hc = Window.partitionBy("host", "control_id").orderBy("day")
+    across = days.withColumn("_la_cross", F.col("first_t") - F.lag("last_t").over(w_hc))
+    per = across.groupBy("host", "control_id").agg(
+        F.sum("n").cast("long").alias("signals"),
+        F.greatest(F.max("inner_gap"), F.max("_la_cross")).alias("_la_mid"),
+        F.min("first_t").alias("_la_first"), F.max("last_t").alias("_la_last"))
+    t0 = _ts(start)
+    active = hosts.filter((F.col("onboarded_at") <= t0) & (F.col("retired_at").isNull() | (F.col("retired_at") > t0)))
+    pairs = active.select("host", F.explode(F.array_distinct(F.filter("required_controls", lambda c: c.isNotNull())))
+                          .alias("control_id"))
+    j = pairs.join(per, ["host", "control_id"], "left")
+    whole = us(p1) - us(p0)
+    gap = F.when(F.col("_la_first").isNull(), whole).otherwise(F.greatest(
+        F.col("_la_first") - us(p0), us(p1) - F.col("_la_last"), F.coalesce(F.col("_la_mid"), F.lit(0))))
+    return j.select("host", "control_id", F.coalesce("signals", F.lit(0)).cast("long").alias("signals"),
+                    (gap / F.lit(float(MICROS))).cast("double").alias("longest_gap_secs"))
+
+
 # -------------------------------------------------------------------- spikes
 
 def volume_spikes(signals: DataFrame, width: str = "1 minute", threshold: int = 20) -> DataFrame:
@@ -320,7 +357,7 @@ def host_onboarding_coverage(lines: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "control_liveness", "control_heartbeat", "volume_spikes", "ingest_pulse", "throttle_alerts",
+    "control_liveness", "control_heartbeat", "control_gaps", "volume_spikes", "ingest_pulse", "throttle_alerts",
     "signals_by_host_day", "failed_auth_top_subjects", "brute_force_sources", "redaction_summary",
     "redelivered_lines", "ingest_lag_quantiles", "approx_distinct_subjects", "top_sources",
     "host_onboarding_coverage", "ALERT_SCHEMA",

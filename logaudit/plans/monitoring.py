@@ -42,6 +42,13 @@ def control_liveness(spark: SparkSession, folder: str) -> DataFrame:
     return M.control_liveness(sig, controls, LIVENESS_START, LIVENESS_END, LIVENESS_WINDOW_SECS)
 
 
+def control_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monitored host and required control: 2024-Q2 signals and the longest silence in seconds."""
+    t = B.tables(spark, folder)
+    sig = B.signals(t, cols=["host", "control_id", "timestamp"])
+    return M.control_gaps(sig, t.read("monitored_hosts"), LIVENESS_START, LIVENESS_END)
+
+
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Host and minute pairs with more than 20 signals."""
     t = B.tables(spark, folder)

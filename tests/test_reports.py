@@ -193,3 +193,28 @@ def test_top_subjects_ranked(spark):
     df = spark.createDataFrame(rows, "user string, host string")
     got = [(r.rank, r.user, r.failures, r.hosts) for r in M.failed_auth_top_subjects(df, 2).collect()]
     assert got == [(1, "a", 3, 2), (2, "b", 3, 1)]
+
+
+def test_control_gaps_match_sorted_walk(spark, data_root):
+    t = B.tables(spark, f"{data_root}/sf0.01")
+    sig = B.signals(t, cols=["host", "control_id", "timestamp"]).persist()
+    hosts = t.read("monitored_hosts")
+    start, end = dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1)
+    got = {(r.host, r.control_id): (r.signals, r.longest_gap_secs) for r in
+           M.control_gaps(sig, hosts, "2024-04-01T00:00:00Z", "2024-07-01T00:00:00Z").collect()}
+    times = {}
+    for r in sig.collect():
+        if r.control_id is not None and start <= r.timestamp < end:
+            times.setdefault((r.host, r.control_id), []).append(r.timestamp)
+    exp = {}
+    for h in hosts.collect():
+        if h.onboarded_at > start or (h.retired_at is not None and h.retired_at <= start):
+            continue
+        for c in set(x for x in (h.required_controls or []) if x is not None):
+            ts = sorted(times.get((h.host, c), []))
+            points = [start] + ts + [end]
+            gap = max((b - a).total_seconds() for a, b in zip(points, points[1:]))
+            exp[(h.host, c)] = (len(ts), gap)
+    assert got.keys() == exp.keys()
+    for k in exp:
+        assert got[k][0] == exp[k][0] and abs(got[k][1] - exp[k][1]) < 1e-6, k
