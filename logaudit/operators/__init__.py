@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: normalize, redact, classify, ledger, reports, monitoring."""

@@ -210,8 +210,14 @@ def write_json_lines(df: DataFrame, path: str, partition_by: str | None = None,
     w.json(path)
 
 
-def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_ledger_table(spark: SparkSession, path: str, start_date=None, end_date=None) -> DataFrame:
+    """The ledger table at ``path``; a date range prunes ``event_date`` partitions before reading."""
+    df = spark.read.parquet(path)
+    if start_date is not None:
+        df = df.filter(F.col("event_date") >= F.lit(start_date).cast("date"))
+    if end_date is not None:
+        df = df.filter(F.col("event_date") < F.lit(end_date).cast("date"))
+    return df
 
 
 def upsert_ledger(spark: SparkSession, signals: DataFrame, path: str, staging: str,

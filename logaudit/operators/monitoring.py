@@ -174,9 +174,6 @@ def ingest_pulse(records: DataFrame, time_col: str = "received_at", tick_ms: int
 
 # -------------------------------------------------------------------- alerts
 
-ALERT_SCHEMA = "alert_second timestamp, kind string, control_id string, description string, signal_count bigint"
-
-
 def signals_per_second(signals: DataFrame) -> DataFrame:
     """Signals grouped by whole epoch second: count, and control/description when single."""
     sec = F.floor(F.unix_micros("timestamp") / F.lit(MICROS)).cast("long")
@@ -360,5 +357,5 @@ __all__ = [
     "control_liveness", "control_heartbeat", "control_gaps", "volume_spikes", "ingest_pulse", "throttle_alerts",
     "signals_by_host_day", "failed_auth_top_subjects", "brute_force_sources", "redaction_summary",
     "redelivered_lines", "ingest_lag_quantiles", "approx_distinct_subjects", "top_sources",
-    "host_onboarding_coverage", "ALERT_SCHEMA",
+    "host_onboarding_coverage",
 ]

@@ -1,0 +1 @@
+"""Ready-made jobs over a folder of tables; each takes ``(spark, folder)`` and returns a DataFrame."""

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import options as O
 from ..operators import classify as C
@@ -146,9 +145,5 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     return spark.read.parquet(path)
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 __all__ = ["Tables", "tables", "prepare", "fence", "records", "redacted", "classified", "signals",
            "materialize", "AS_OF"]

@@ -34,11 +34,6 @@ def build_session(master: str = "local[*]", app: str = "logaudit", shuffle_parti
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Interpret and print timestamps in UTC, as every record time is UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
