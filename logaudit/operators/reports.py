@@ -122,14 +122,19 @@ def posture_counts(records: DataFrame, signal_flag: Column, group_by: list[str]
     the classified records gives every counter.
     """
     q = F.col("quality")
-    aggs = [
+    keys = list(group_by or [])
+    # counters per source first (partial aggregation keeps this map-side), then fold the
+    # sources: distinct sources are the rows of the first level, with no distinct aggregate
+    per_source = records.groupBy(*keys, "file_path").agg(
         F.count_if(q.isin(S.SUCCESS, S.PARTIAL)).cast("long").alias("processed"),
         F.count_if(q == S.MALFORMED).cast("long").alias("skipped"),
         F.count_if(q == S.PARTIAL).cast("long").alias("timestamp_fallbacks"),
         F.count_if(signal_flag).cast("long").alias("signals"),
-        F.count_distinct(F.col("file_path")).cast("long").alias("sources"),
-    ]
-    agg = records.groupBy(*group_by).agg(*aggs) if group_by else records.agg(*aggs)
+    )
+    aggs = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+            for c in ("processed", "skipped", "timestamp_fallbacks", "signals")]
+    aggs.append(F.count(F.col("file_path")).cast("long").alias("sources"))
+    agg = per_source.groupBy(*keys).agg(*aggs) if keys else per_source.agg(*aggs)
     total = F.col("processed") + F.col("skipped")
     rate = F.when(total == 0, F.lit(100.0)).otherwise(F.lit(100.0) * F.col("processed") / total)
     return agg.withColumn("success_rate", rate.cast("double")).withColumn("band", band(F.col("success_rate")))
