@@ -218,3 +218,24 @@ def test_control_gaps_match_sorted_walk(spark, data_root):
     assert got.keys() == exp.keys()
     for k in exp:
         assert got[k][0] == exp[k][0] and abs(got[k][1] - exp[k][1]) < 1e-6, k
+
+
+def test_host_posture_matches_python(spark, data_root):
+    t = B.tables(spark, f"{data_root}/sf0.01")
+    cl = B.classified(t, cols=["host", "quality", "rule_no", "file_path"]).persist()
+    import pyspark.sql.functions as F
+    got = {r.host: (r.processed, r.skipped, r.timestamp_fallbacks, r.signals, r.sources, r.band)
+           for r in RP.posture_counts(cl, F.col("rule_no").isNotNull(), ["host"]).collect()}
+    acc = {}
+    for r in cl.collect():
+        a = acc.setdefault(r.host, [0, 0, 0, 0, set()])
+        a[0] += r.quality in ("Success", "PartialTimestamp")
+        a[1] += r.quality == "Malformed"
+        a[2] += r.quality == "PartialTimestamp"
+        a[3] += r.rule_no is not None
+        a[4].add(r.file_path)
+    exp = {}
+    for h, (p, s, fb, sig, src) in acc.items():
+        rate = 100.0 if p + s == 0 else 100.0 * p / (p + s)
+        exp[h] = (p, s, fb, sig, len(src), "green" if rate > 99 else "yellow" if rate > 90 else "red")
+    assert got == exp
