@@ -109,3 +109,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = rows.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.max(best).alias("best"))
     return rows.join(groups, ["level", "name"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one that ``exact_duplicates`` keeps, and all its columns.
+
+    A repeated row is equal to the row it repeats, so it stays once.
+    """
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), "text_sha256").distinct()
+    named = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    one = named.join(kept, named["doc_id"].eqNullSafe(kept["_id"]) & (named["_sha256"] == kept["text_sha256"]), "left_semi")
+    return one.dropDuplicates(["doc_id", "_sha256"]).select(*docs.columns)

@@ -183,3 +183,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return (signatures.drop("half_keys").join(found, same_set, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with the document of smallest id from each group of near duplicates, and all its columns."""
+    kept = near_duplicates(docs, shingle_words, percent).where("kept").select(F.col("doc_id").alias("_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
