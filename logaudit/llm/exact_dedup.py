@@ -3,8 +3,8 @@
 Each text is cut into blocks of fixed size. All blocks are sorted, and a block's name is
 its place among the distinct ones, an integer. Then neighbouring names of a document are
 named as pairs in the same way, and so on, until one name stands for the whole text.
-Names come from sorting and comparing, not from hashing, so two documents have the same
-identity exactly when their texts are equal.
+Blocks are sorted by digest, which keeps the sampled splitters short, and compared in full,
+so blocks that differ never share a name.
 """
 
 from __future__ import annotations
@@ -47,18 +47,19 @@ def _number_runs(keys: list[str]):
     return run
 
 
-def sorted_names(rows: DataFrame, keys: list[str], unique: list[str], name: str) -> DataFrame:
+def sorted_names(rows: DataFrame, keys: list[str], split_by: list[str], unique: list[str], name: str) -> DataFrame:
     """Replace the columns ``keys`` (never null) by ``name``: the place of their values among all distinct ones.
 
     Rows are sorted over all partitions, by ``unique`` where keys are equal, so a key that
     very many rows share spreads over several tasks. A run of equal keys that crosses a
     partition's edge keeps its name: each partition's numbers are shifted by what the
-    partitions before it have used, one row for each partition.
+    partitions before it have used, one row for each partition. Rows are dealt out by the keys
+    ``split_by``, which settle the others; the driver gets a sample of them for the splitters.
     """
     rest = [f for f in rows.schema if f.name not in keys]
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in rest), "_at long", "name long",
                         *(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)])
-    in_order = rows.repartitionByRange(*keys, *unique).sortWithinPartitions(*keys, *unique)
+    in_order = rows.repartitionByRange(*split_by, *unique).sortWithinPartitions(*keys, *unique)
     numbered = stored(in_order.select(*[f.name for f in rest], F.monotonically_increasing_id().alias("_at"), *keys)
                       .mapInArrow(_number_runs(keys), schema), name)
     part = partition_of(F.col("_at"))
@@ -88,8 +89,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = rows.select("row", "doc_id", "text_sha256", F.size("blocks").alias("n"), F.posexplode("blocks").alias("place", "block"))
     first = F.col("place") == 0
     named = stored(sorted_names(rows.select("row", "place", "n", F.when(first, F.col("doc_id")).alias("doc_id"),
-                                            F.when(first, F.col("text_sha256")).alias("text_sha256"), "block"),
-                                ["block"], ["row", "place"], "blocks"), "block-names")
+                                            F.when(first, F.col("text_sha256")).alias("text_sha256"),
+                                            F.unhex(F.sha2(F.col("block").cast("binary"), 256)).alias("digest"), "block"),
+                                ["digest", "block"], ["digest"], ["row", "place"], "blocks"), "block-names")
 
     names = named.select("row", "place", "n", "name")
     identities = names.where("n = 1").select("row", F.lit(0).alias("level"), "name")
@@ -100,7 +102,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         pairs = (names.where("n > 1").groupBy("row", F.floor(F.col("place") / 2).cast("int").alias("place"))
                  .agg(F.ceil(F.first("n") / 2).cast("int").alias("n"), F.max(F.when(~odd, F.col("name"))).alias("left"),
                       F.coalesce(F.max(F.when(odd, F.col("name"))), F.lit(-1)).alias("right")))
-        names = sorted_names(pairs, ["left", "right"], ["row", "place"], f"pair-names-{level}")
+        names = sorted_names(pairs, ["left", "right"], ["left", "right"], ["row", "place"], f"pair-names-{level}")
         identities = identities.union(names.where("n = 1").select("row", F.lit(level), "name"))
 
     rows = named.where("place = 0").select("row", "doc_id", "text_sha256").join(identities, "row")
