@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
-from . import exact_dedup, mixing, near_dedup, nearest, packing, repeated_text, secret_scan, toxicity, url_filter
+from . import exact_dedup, html_extract, mixing, near_dedup, nearest, packing, repeated_text, secret_scan, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,6 +62,12 @@ def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(text.cast("binary"), 256).alias("base_sha256"), text.alias("spans"))
 
 
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return html_extract.extract_text(pages, html_extract.fit_trees(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labels; the others are held out to test it."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
