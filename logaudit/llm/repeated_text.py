@@ -26,8 +26,9 @@ from .words import BASE, BYTE_CODES, mix, parts, powers, text_bytes
 
 #: Leading bytes that bring suffixes together.
 KEY = 64
-#: Bytes of text around anchors that one task compares at a time.
-TASK_BYTES = 16_000_000
+#: Bytes of text that are searched for anchors at a time, and bytes around anchors that one task compares at a time.
+PART_BYTES = 1_000_000
+TASK_BYTES = 4_000_000
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
@@ -73,7 +74,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(batch, size=PART_BYTES):
                 text, low, high, key, around = anchors(*text_bytes(part.column("text")), length)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(text)), part.column("version").take(pa.array(text)), pa.array(low), pa.array(high),
@@ -141,7 +142,8 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     row = ["doc_id", "version"]
     found = stored(docs.mapInArrow(_anchors(length), "doc_id long, version long, low long, high long, key long, around long"), "anchors")
     keys = found.groupBy("key").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("whole")).where("n > 1")
-    shared = stored(found.join(keys.drop("n"), "key"), "shared-anchors")
+    # From a written table, Spark can split the join where a key has very many suffixes.
+    shared = stored(found.join(stored(keys.drop("n"), "shared-keys"), "key"), "shared-anchors")
 
     place = F.struct(*row, "low", "high")
     partly = stored(shared.where("not whole").groupBy("key", "around").agg(F.count("*").alias("copies"), F.min(place).alias("at"))
