@@ -108,7 +108,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = named.where("place = 0").select("row", "doc_id", "text_sha256").join(identities, "row")
     rows = stored(rows, "identities")
     best = F.struct(F.col("doc_id"), F.col("row"))
-    groups = rows.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.max(best).alias("best"))
+    # From a written table, Spark can split the join where very many documents are equal.
+    groups = stored(rows.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.max(best).alias("best")), "equal-texts")
     return rows.join(groups, ["level", "name"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 

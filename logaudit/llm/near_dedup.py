@@ -28,7 +28,7 @@ from .words import SHINGLE_BASE, mix, parts, powers, shingle_sets
 HALF_KEYS = 8
 HALF_KEY_HASHES = 2
 #: Shingles (of 8 bytes) that one task compares at a time; larger clusters are compared in tiles.
-TILE_SHINGLES = 6_000_000
+TILE_SHINGLES = 1_000_000
 
 
 def half_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
