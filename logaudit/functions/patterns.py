@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import regex as _regex
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
 
 # IPv4-shaped text: four groups of 1-3 ASCII digits; no octet range check.
 IPV4 = r"(?<![A-Za-z0-9_])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![A-Za-z0-9_])"
-# The same shape as written with word boundaries, for documentation and SQL engines.
-IPV4_WORD_BOUNDARY = r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b"
 # Keyword-introduced secrets; group 1 keeps the keyword as written.
 TOKEN = r"(?i)(bearer|token|apikey|secret)[:=]\s*[a-zA-Z0-9\-_./]{8,}"
 
@@ -27,10 +26,11 @@ REASON_SECRET = "Security Token Masking"
 
 
 def capture_groups(pattern: str) -> int:
-    """Number of capture groups in a pattern; raises ``ValueError`` if it is invalid."""
+    """Number of capture groups in a Java pattern; raises ``ValueError`` if it is invalid."""
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     try:
-        return _regex.compile(pattern).groups
-    except _regex.error as exc:
+        return spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern).matcher("").groupCount()
+    except IllegalArgumentException as exc:
         raise ValueError(f"invalid redaction pattern {pattern!r}: {exc}") from exc
 
 

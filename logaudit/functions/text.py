@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# Unicode White_Space on both ends, after one leading byte-order mark.
-_LEADING_BOM = "^\ufeff"
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -22,7 +20,7 @@ ROUTE_TEXT = "text"
 
 def strip_line(value: Column) -> Column:
     """Drop one leading byte-order mark, then surrounding Unicode white space."""
-    no_bom = F.when(F.startswith(value, F.lit(BOM)), F.substring(value, 2, 1 << 30)).otherwise(value)
+    no_bom = F.when(F.startswith(value, F.lit(BOM)), F.substr(value, F.lit(2))).otherwise(value)
     return F.trim(no_bom, F.lit(WHITE_SPACE))
 
 
@@ -43,13 +41,11 @@ def utf8_text(binary: Column) -> Column:
 def split_file_lines(text: Column) -> Column:
     """Split file text into lines on LF only.
 
-    One byte-order mark at the start is dropped, each line loses one trailing
-    CR, and the text after the last LF forms a line only if it is non-empty.
-    Returns an array of strings (possibly empty).
+    Each line loses one trailing CR, and the text after the last LF forms a
+    line only if it is non-empty. Returns an array of strings (possibly empty).
     """
-    body = F.regexp_replace(text, _LEADING_BOM, "")
-    parts = F.split(body, "\n", -1)
+    parts = F.split(text, "\n", -1)
     n = F.size(parts)
     kept = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, n - 1)).otherwise(parts)
-    kept = F.when(F.length(body) == 0, F.array().cast("array<string>")).otherwise(kept)
+    kept = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(kept)
     return F.transform(kept, lambda s: F.regexp_replace(s, "\r\\z", ""))

@@ -19,18 +19,18 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
 RFC2822 = (
     r"^(?:([A-Za-z]{3}),\s*)?([0-9]{1,2})\s+([A-Za-z]{3})\s+([0-9]{4})\s+"
-    r"([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\s+([+-])([0-9]{2})([0-9]{2})$"
+    r"([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\s+([+-])([0-9]{2})([0-9]{2})\z"
 )
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 SYSLOG_PREFIX = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{2}):([0-9]{2}):([0-9]{2})"
 
 # Epoch values at or below this are seconds; above it, milliseconds.
 MILLIS_THRESHOLD = 10_000_000_000
-# Largest epoch-millisecond value a microsecond TIMESTAMP can hold.
-MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+# The last millisecond of year 9999; later times are out of range.
+MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 
 def as_of_literal(as_of) -> Column:
@@ -60,7 +60,7 @@ def parse_rfc2822(s: Column) -> Column:
 
 
 def parse_epoch_digits(s: Column) -> Column:
-    n = F.when(s.rlike(DIGITS) & (F.length(s) <= 19), s.try_cast("bigint"))
+    n = F.when(s.rlike(DIGITS), s.try_cast("bigint"))
     return (
         F.when(n.isNull(), F.lit(None).cast("timestamp"))
         .when(n > MILLIS_THRESHOLD, F.when(n <= MAX_EPOCH_MILLIS, F.timestamp_millis(n)))

@@ -13,13 +13,18 @@ root over the sorted list of segment digests.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import jsonpath as J
 from ..functions import text as X
 from ..functions import timestamps as TS
+from .normalize import keep_where
 
 OPTIONAL_STRINGS = ["severity", "source", "subject_id", "outcome"]
 REQUIRED_STRINGS = ["message", "raw", "original_format"]
@@ -96,7 +101,7 @@ def typed_record(obj: Column) -> list[Column]:
 
 def read_ledger_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed records of the valid ledger lines; other columns (segment, line_no) pass through."""
-    parsed = parse_ledger_lines(lines, line_col).filter(F.col("valid"))
+    parsed = keep_where(parse_ledger_lines(lines, line_col), F.col("valid"))
     keep = [c for c in lines.columns if c != line_col]
     return parsed.select(*keep, *typed_record(F.col("_la_obj")))
 
@@ -132,20 +137,31 @@ def segment_integrity(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def segment_digests(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """SHA-256 of each segment's bytes: its lines in ``line_no`` order, each followed by LF.
 
-    A digest is sequential over one segment's bytes, so each segment is
-    gathered into one group. Segments are files written with a bounded size,
-    which bounds the group; the many segments of a ledger spread over tasks.
+    Each segment's lines are sorted within one task and hashed as they pass,
+    so a segment may be larger than memory. Segments spread over tasks.
     """
-    per_seg = lines.groupBy("segment").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("line_no"), F.col(line_col).alias("l")))).alias("_la_lines"),
-    )
-    body = F.array_join(F.transform("_la_lines", lambda e: F.concat(e["l"], F.lit("\n"))), "")
-    return per_seg.select(
-        "segment",
-        F.size("_la_lines").cast("long").alias("line_count"),
-        F.octet_length(body).cast("long").alias("byte_count"),
-        F.sha2(F.encode(body, "UTF-8"), 256).alias("sha256"),
-    )
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, count, size, sha = None, 0, 0, None
+        done = []
+        for batch in batches:
+            for segment, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if sha is None or segment != now:
+                    if sha is not None:
+                        done.append((now, count, size, sha.hexdigest()))
+                    now, count, size, sha = segment, 0, 0, hashlib.sha256()
+                count += 1
+                if line is not None:
+                    data = line.encode() + b"\n"
+                    size += len(data)
+                    sha.update(data)
+        if sha is not None:
+            done.append((now, count, size, sha.hexdigest()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*done), (pa.string(), pa.int64(), pa.int64(), pa.string()))],
+                ["segment", "line_count", "byte_count", "sha256"])
+
+    in_order = lines.select("segment", "line_no", F.col(line_col).alias("l")).repartition("segment").sortWithinPartitions("segment", "line_no", "l")
+    return in_order.select("segment", "l").mapInArrow(digest, "segment string, line_count long, byte_count long, sha256 string")
 
 
 def root_digest(digests: DataFrame) -> DataFrame:
@@ -221,42 +237,29 @@ def read_ledger_table(spark: SparkSession, path: str, start_date=None, end_date=
 
 
 def upsert_ledger(spark: SparkSession, signals: DataFrame, path: str, staging: str,
-                  key=("host", "file_path", "line_no")) -> None:
+                  key=("host", "file_path", "line_no"), buckets: int = 64) -> None:
     """Merge signals into the ledger table at ``path`` keyed by source position.
 
     One row per key survives: the earliest delivery (``received_at``, then
-    ``line_id``), whether it was already stored or arrives now. Only the
-    ``event_date`` partitions the batch touches are rewritten (dynamic
-    partition overwrite), so the cost follows the batch, not the ledger.
-    The merged partitions are first written to ``staging`` (a fresh folder
-    in shared storage), because a table cannot be overwritten while it is
-    being read. Running the same merge again leaves the table unchanged.
+    ``line_id``), whether it was already stored or arrives now. The table is
+    partitioned by a hash bucket of the key, so a key meets its stored row
+    whatever dates both carry, and only the buckets of the batch are
+    rewritten; give a large ledger more ``buckets``, the same in every merge.
+    The merged buckets are first written to ``staging`` (a fresh folder in
+    shared storage), because a table cannot be overwritten while it is being
+    read. Running the same merge again leaves the table unchanged.
     """
-    from pyspark.sql import Window
-
-    incoming = with_event_date(signals)
     key = list(key)
+    pool = with_event_date(signals).withColumn("key_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
     if _exists(spark, path):
         existing = spark.read.parquet(path)
-        touched = incoming.select("event_date").distinct()
-        current = existing.join(F.broadcast(touched), "event_date", "left_semi") if _small(touched) else \
-            existing.join(touched, "event_date", "left_semi")
-        pool = current.unionByName(incoming.select(*current.columns))
-    else:
-        pool = incoming
+        current = existing.join(pool.select("key_bucket").distinct(), "key_bucket", "left_semi")
+        pool = current.unionByName(pool.select(*current.columns))
     w = Window.partitionBy(*key).orderBy(F.col("received_at").asc_nulls_last(), F.col("line_id").asc_nulls_last())
     winners = pool.withColumn("_la_rank", F.row_number().over(w)).filter(F.col("_la_rank") == 1).drop("_la_rank")
-    winners.write.mode("errorifexists").partitionBy("event_date").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
-
-
-# Distinct event dates of one batch: a few thousand at most for any real batch.
-_MAX_BROADCAST_DATES = 100_000
-
-
-def _small(dates: DataFrame) -> bool:
-    return dates.limit(_MAX_BROADCAST_DATES + 1).count() <= _MAX_BROADCAST_DATES
+    winners.hint("rebalance", "key_bucket").write.mode("errorifexists").partitionBy("key_bucket").parquet(staging)
+    (spark.read.parquet(staging).hint("rebalance", "key_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -275,7 +275,7 @@ def ingest_lines_by_profile(lines: DataFrame, profiles: dict[str, Profile], prof
     ``profile_col`` names the profile to use for each line; unknown or null
     names use ``default``. Profiles are few, so each one is compiled into its
     own branch of one projection. Adds ``profile``: the profile used for JSON
-    lines, null for text and dead-letter lines.
+    lines, readable or not, and null for text and blank lines.
     """
     as_of_col = TS.as_of_literal(as_of)
     known = sorted(profiles)
@@ -283,7 +283,7 @@ def ingest_lines_by_profile(lines: DataFrame, profiles: dict[str, Profile], prof
     routed = route_lines(lines.withColumn("_la_profile", chosen), value_col)
     staged = _staged(routed, profiles, "_la_profile", as_of_col, True)
     keep = [c for c in _passthrough(lines, value_col) if c != profile_col]
-    used = F.when(F.col(_ROUTE) == X.ROUTE_JSON, F.col("_la_profile")).alias("profile")
+    used = F.when(F.startswith(F.col(_STRIPPED), F.lit("{")), F.col("_la_profile")).alias("profile")
     return _records_from_stage(staged, keep, value_col, as_of_col, [used])
 
 

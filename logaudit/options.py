@@ -3,7 +3,7 @@
 These are small option tables. They are read once on the driver and
 compiled into literal expressions (an ordered ``CASE`` for rules, a chain of
 regex projections for policies, fixed paths for profiles), so the large
-tables never join against them. Each loader checks the table size first.
+tables never join against them.
 """
 
 from __future__ import annotations
@@ -14,15 +14,6 @@ from pyspark.sql import DataFrame
 
 from .functions import patterns as P
 
-MAX_OPTION_ROWS = 10_000
-
-
-def _small_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_OPTION_ROWS + 1).collect()
-    if len(rows) > MAX_OPTION_ROWS:
-        raise ValueError(f"{what} has more than {MAX_OPTION_ROWS} rows; it must be a small option table")
-    return rows
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -68,7 +59,7 @@ def load_rules(df: DataFrame, include_disabled: bool = False) -> list[Rule]:
     rules = [
         Rule(int(r["rule_no"]), r["control_id"], r["category"], r["description"], r["target_field"],
              r["pattern"], bool(r["enabled"]) if r["enabled"] is not None else False)
-        for r in _small_rows(df, "control_rules")
+        for r in df.collect()
     ]
     if len({r.rule_no for r in rules}) != len(rules):
         raise ValueError("rule_no must be unique")
@@ -79,7 +70,7 @@ def load_rules(df: DataFrame, include_disabled: bool = False) -> list[Rule]:
 
 
 def load_policy(df: DataFrame, name: str) -> RedactionPolicy:
-    rows = [r for r in _small_rows(df, "redaction_policies") if r["policy"] == name]
+    rows = [r for r in df.collect() if r["policy"] == name]
     if not rows:
         raise KeyError(f"no redaction policy named {name!r}")
     r = rows[0]
@@ -90,7 +81,7 @@ def load_policy(df: DataFrame, name: str) -> RedactionPolicy:
 
 def load_profiles(df: DataFrame) -> dict[str, Profile]:
     out = {}
-    for r in _small_rows(df, "log_profiles"):
+    for r in df.collect():
         paths = tuple((m["key"], m["path"]) for m in (r["metadata_paths"] or []))
         out[r["profile"]] = Profile(r["profile"], r["timestamp_field"], r["message_field"], r["severity_field"],
                                     r["source_field"], paths)

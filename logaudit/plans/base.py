@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from .. import options as O
 from ..operators import classify as C
@@ -93,9 +93,14 @@ def fence(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def records(t: Tables, as_of: str = AS_OF, profile: str = DEFAULT_PROFILE,
-            cols: list[str] | None = None) -> DataFrame:
-    """Normalized records of every log line (JSON, text or dead-letter)."""
-    return fence(N.ingest_lines(t.read("log_lines"), t.profile(profile), as_of), cols)
+            cols: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Normalized records of the log lines (JSON, text or dead-letter).
+
+    ``where`` is a condition on columns of the raw lines. It is applied
+    before parsing and reaches the Parquet scan.
+    """
+    lines = t.read("log_lines")
+    return fence(N.ingest_lines(lines if where is None else lines.where(where), t.profile(profile), as_of), cols)
 
 
 def redacted(t: Tables, as_of: str = AS_OF, policy: str = DEFAULT_POLICY,

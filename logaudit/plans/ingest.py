@@ -77,20 +77,11 @@ def ingest_by_host_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = B.tables(spark, folder)
     lines = t.read("log_lines").select("line_id", "host", "value")
     hosts = t.read("monitored_hosts").select("host", F.col("profile").alias("_la_host_profile"))
-    joined = lines.join(_maybe_broadcast(hosts), "host", "left")
+    joined = lines.join(hosts, "host", "left")
     recs = N.ingest_lines_by_profile(joined, t.profiles(), "_la_host_profile", B.AS_OF)
     return recs.select("line_id", "host", "profile", *RECORD)
 
 
-# Host inventories above this many rows are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_HOSTS = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_HOSTS) -> DataFrame:
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def strict_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every line, or an error naming the count of malformed lines."""
     t = B.tables(spark, folder)

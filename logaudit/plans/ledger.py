@@ -219,7 +219,7 @@ def audit_manifest(spark: SparkSession, folder: str, as_of: str = B.AS_OF) -> Da
     t = B.tables(spark, folder)
     sig = B.materialize(ledger_signals(t, ["timestamp", "severity", "category", "message", "source",
                                             "subject_id", "outcome"]), "manifest_signals")
-    vel = RP.signal_velocity(sig).first()
+    vel = RP.signal_velocity(sig).withColumns({c: F.col(c).cast("string") for c in ("window_start", "window_end")}).first()
     fid = RP.fidelity_score(sig).agg(F.avg("fidelity").alias("m")).first()["m"]
     health = L.verify_ledger(_lines(t)).first()
     root = L.root_digest(L.segment_digests(_lines(t))).first()["root"]
@@ -238,7 +238,7 @@ def audit_manifest(spark: SparkSession, folder: str, as_of: str = B.AS_OF) -> Da
         row["as_of"], row["window_start"], row["window_end"], row["signal_count"], row["signals_per_minute"],
         row["signals_per_second"], row["verdict"], row["mean_fidelity"], row["valid_count"],
         row["corrupt_count"], row["root"], [tuple(m[k] for k in MATRIX_KEYS) for m in matrix], row["report_md"],
-    )], MANIFEST_SCHEMA).withColumn("as_of", F.col("as_of").cast("timestamp"))
+    )], MANIFEST_SCHEMA).withColumns({c: F.col(c).cast("timestamp") for c in ("as_of", "window_start", "window_end")})
     path = fresh_path(spark, "manifest")
     out.coalesce(1).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
     return spark.read.schema(out.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
@@ -246,7 +246,7 @@ def audit_manifest(spark: SparkSession, folder: str, as_of: str = B.AS_OF) -> Da
 
 MATRIX_KEYS = ["category", "signal_count", "max_severity", "priority", "action"]
 MANIFEST_SCHEMA = (
-    "as_of string, window_start timestamp, window_end timestamp, signal_count long, "
+    "as_of string, window_start string, window_end string, signal_count long, "
     "signals_per_minute double, signals_per_second double, verdict string, mean_fidelity double, "
     "valid_count long, corrupt_count long, root string, "
     "matrix array<struct<category:string,signal_count:bigint,max_severity:string,priority:string,action:string>>, "
@@ -261,7 +261,7 @@ def render_manifest(m: dict) -> str:
         "",
         f"Evaluated as of {m['as_of']}. This report summarizes recorded evidence; it is not a certification.",
         "",
-        f"- Window: {m['window_start']} to {m['window_end']}",
+        f"- Window (UTC): {m['window_start']} to {m['window_end']}",
         f"- Signals: {m['signal_count']} ({m['signals_per_minute']:.2f} per minute, verdict {m['verdict']})",
         f"- Mean fidelity: {m['mean_fidelity']:.2f}",
         f"- Ledger lines: {m['valid_count']} valid, {m['corrupt_count']} corrupt",

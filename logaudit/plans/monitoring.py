@@ -80,7 +80,10 @@ def host_posture(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_pulse(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records per 250 ms of arrival time over the last 60 ticks."""
     t = B.tables(spark, folder)
-    return M.ingest_pulse(B.records(t, cols=["received_at", "quality"]), "received_at", 250, 60)
+    tick_us, ticks = 250_000, 60
+    latest = t.read("log_lines").agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    recent = F.col("received_at") >= F.timestamp_micros(F.lit((latest // tick_us - ticks + 1) * tick_us))
+    return M.ingest_pulse(B.records(t, cols=["received_at", "quality"], where=recent), "received_at", tick_us // 1000, ticks)
 
 
 def throttle_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def file_receipts(spark: SparkSession, path: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(path))
     marker = path.rstrip("/").split(":", 1)[-1] + "/"
-    rel = F.substring("path", F.instr("path", F.lit(marker)) + F.lit(len(marker)), F.lit(1 << 30))
+    rel = F.substr("path", F.instr("path", F.lit(marker)) + F.lit(len(marker)))
     return files.select(rel.alias("segment"), F.sha2("content", 256).alias("sha256"))
 
 
@@ -42,12 +42,12 @@ def write_manifest(spark: SparkSession, ledger_path: str, signals: DataFrame, po
                    as_of: str, out: str) -> dict:
     """Write a JSON manifest with the ledger's root digest, velocity, matrix and posture."""
     root = L.root_digest(file_receipts(spark, ledger_path)).first()
-    vel = RP.signal_velocity(signals).first()
+    vel = RP.signal_velocity(signals).withColumns({c: F.col(c).cast("string") for c in ("window_start", "window_end")}).first()
     matrix = [r.asDict() for r in RP.compliance_matrix(RP.category_rollup(signals)).collect()]
     post = posture.first().asDict()
     doc = {
         "as_of": as_of, "ledger": ledger_path, "ledger_files": int(root["segments"]), "root": root["root"],
-        "signals": int(vel["n"]), "window_start": str(vel["window_start"]), "window_end": str(vel["window_end"]),
+        "signals": int(vel["n"]), "window_start_utc": vel["window_start"], "window_end_utc": vel["window_end"],
         "signals_per_minute": float(vel["signals_per_minute"]), "verdict": "burst" if vel["anomaly"] else "steady",
         "posture": post, "matrix": matrix,
         "note": "Summary of recorded evidence; not a certification.",
@@ -120,9 +120,9 @@ def incremental_lines(snapshots: DataFrame) -> DataFrame:
     """
     meta = snapshots.select("snapshot_id", "path", "observed_at", "created_at", "size",
                             F.sha2("content", 256).alias("_la_h"))
-    first_id = meta.groupBy("path", "observed_at", "created_at", "_la_h").agg(F.min("snapshot_id").alias("snapshot_id"))
+    ordered = meta.groupBy("path", "observed_at", "created_at", "_la_h").agg(
+        F.min("snapshot_id").alias("snapshot_id"), F.min_by("size", "snapshot_id").alias("size"))
     w = Window.partitionBy("path").orderBy("observed_at", "snapshot_id")
-    ordered = first_id.join(meta.select("snapshot_id", "size"), "snapshot_id")
     ordered = (ordered.withColumn("_la_prev_created", F.lag("created_at").over(w))
                .withColumn("_la_prev_size", F.lag("size").over(w))
                .withColumn("_la_first", F.row_number().over(w) == 1))
