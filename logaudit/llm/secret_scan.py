@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 #: Kind, pattern, and the group and length that a match needs to count.
 RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    ("access", r"AKIA[A-Z0-9]+", 0, 18),
-    ("hex", r"[0-9a-f]+", 0, 16),
+    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
+    ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 LEDGER = "blob string, rules string, spans array<struct<start: bigint, kind_no: int, end: bigint, kind: string>>"
 
@@ -47,7 +47,8 @@ def scan_secrets(docs: DataFrame, ledger_path: str, rules=RULES, rules_version:
     ``ledger_path`` is a Parquet folder that this function creates or adds to. A span has
     ``start`` and ``end`` (exclusive) in characters, and its ``kind``; spans come by start. A
     null text counts as empty. Repeated rows each get their result, from one scan. Change
-    ``rules_version`` with the rules. Other columns are ignored.
+    ``rules_version`` with the rules, and let one run at a time add to a ledger. Other columns
+    are ignored.
     """
     spark = docs.sparkSession
     spark.range(0).selectExpr("'' blob", "'' rules", f"from_json('[]', '{LEDGER.split('spans ')[1]}') spans").write.mode("append").parquet(ledger_path)
@@ -57,5 +58,5 @@ def scan_secrets(docs: DataFrame, ledger_path: str, rules=RULES, rules_version:
               .join(seen, "blob", "left_anti").dropDuplicates(["blob"]))
     found = find_secrets(unseen, rules)
     found.select("blob", F.lit(rules_version).alias("rules"), "spans").write.mode("append").parquet(ledger_path)
-    known = spark.read.schema(LEDGER).parquet(ledger_path).where(F.col("rules") == rules_version).dropDuplicates(["blob"])
+    known = spark.read.schema(LEDGER).parquet(ledger_path).where(F.col("rules") == rules_version)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), blob_id().alias("blob")).join(known.drop("rules"), "blob")
