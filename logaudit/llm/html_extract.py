@@ -188,7 +188,8 @@ def fit_trees(pages: DataFrame) -> list[tuple[np.ndarray, ...]]:
 
     Without pages that mark an article there are no trees.
     """
-    sample = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "html").limit(MAX_PAGES).select("html")
+    ids = pages.where("page_id is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(MAX_PAGES)
+    sample = pages.select("page_id", "html").join(F.broadcast(ids), "page_id").select("html")  # at most MAX_PAGES ids
     nodes = stored(sample.mapInArrow(_examples, "features array<double>, label double"), "nodes")
     if nodes.agg(F.count_distinct("label")).first()[0] < 2:
         return []
