@@ -65,14 +65,33 @@ def word_tokens(texts: pa.Array) -> tuple[Iterator[tuple[np.ndarray, np.ndarray]
     return tokens(), begins, ends, first
 
 
+class Lookup:
+    """Finds tokens in a sorted array. A bit table of their last bits turns away most others at once."""
+
+    BITS = np.uint64((1 << 20) - 1)
+
+    def __init__(self, tokens: np.ndarray):
+        self.tokens = tokens
+        self.maybe = np.zeros(int(self.BITS) + 1, bool)
+        self.maybe[(tokens & self.BITS).astype(np.int64)] = True
+
+    def __call__(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the known ones among ``tokens``, and in the sorted array."""
+        hit = np.flatnonzero(self.maybe[(tokens & self.BITS).view(np.int64)])
+        at = np.minimum(np.searchsorted(self.tokens, tokens[hit]), len(self.tokens) - 1)
+        same = self.tokens[at] == tokens[hit]
+        return hit[same], at[same]
+
+
 def _document_counts(wanted: np.ndarray | None):
     """How many toxic, clean and all documents of a batch have each token (only the wanted ones, if given)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if wanted is None else Lookup(wanted)
         for batch in batches:
             for part in parts(batch):
                 tokens, _, _, first = word_tokens(pc.utf8_lower(part.column("text")))
                 document = np.repeat(np.arange(len(part)), np.diff(first))
-                found = [(document[w], t) if wanted is None else (document[w][hit := np.isin(t, wanted)], t[hit]) for w, t in tokens]
+                found = [(document[w], t) if known is None else (document[w[hit := known(t)[0]]], t[hit]) for w, t in tokens]
                 if not found:
                     continue
                 document, token = (np.concatenate(x) for x in zip(*found))
@@ -94,15 +113,11 @@ def _word_scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     """Words that have a scoring token, and their scores; start, end and first word as in ``word_spans``."""
     tokens, begins, ends, first = word_tokens(texts)
     score = np.zeros(len(begins))
-    maybe = np.zeros(1 << 20, bool)
-    maybe[(model.tokens & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-    whole = None
+    whole, known = None, Lookup(model.tokens)
     for word, token in tokens:
         whole = token if whole is None else whole
-        hit = np.flatnonzero(maybe[(token & np.uint64((1 << 20) - 1)).astype(np.int64)])
-        at = np.minimum(np.searchsorted(model.tokens, token[hit]), max(len(model.tokens) - 1, 0))
-        same = model.tokens[at] == token[hit] if len(hit) else np.zeros(0, bool)
-        np.maximum.at(score, word[hit[same]], model.scores[at[same]])
+        hit, at = known(token)
+        np.maximum.at(score, word[hit], model.scores[at])
     hits = np.flatnonzero(score > 0)
     # A word that only repeats the last scoring word of its text says nothing new: junk repeats one word hundreds of times.
     document = np.searchsorted(first, hits, side="right")
