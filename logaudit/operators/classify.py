@@ -33,6 +33,15 @@ def _target(rule: Rule) -> Column:
     return F.col("message")
 
 
+def _matches(rule: Rule) -> Column:
+    """Whether a record matches ``rule`` on its own."""
+    if rule.is_redaction_rule:
+        return F.coalesce(F.size(F.col("redactions")) > 0, F.lit(False))
+    if rule.pattern is None:
+        return F.lit(False)
+    return F.coalesce(_target(rule), F.lit("")).rlike(rule.pattern)
+
+
 def rule_number(rules: list[Rule], redaction_first: bool = True) -> Column:
     """The number of the winning rule, or NULL when none matches.
 
@@ -62,6 +71,23 @@ def rule_number(rules: list[Rule], redaction_first: bool = True) -> Column:
     return (expr if expr is not None else F.lit(None)).cast("int")
 
 
+def rule_overlap(records: DataFrame, rules: list[Rule], redaction_first: bool = True) -> DataFrame:
+    """How many records match each rule, by the rule that they went to.
+
+    One row per ``rule_no`` and ``winner_no`` that meet. A rule that matches
+    nothing has one row with a null winner and 0 records. Rules whose records
+    mostly go to another winner are hidden by it.
+    """
+    matching = F.array_compact(F.array(*[F.when(_matches(r), F.lit(r.rule_no)) for r in rules])) if rules else F.array().cast("array<int>")
+    met = (records.select(rule_number(rules, redaction_first).alias("winner_no"), F.explode(matching).alias("rule_no"))
+           .groupBy("rule_no", "winner_no").agg(F.count("*").alias("records")))
+    listed = records.sparkSession.createDataFrame([(r.rule_no,) for r in rules], "rule_no int")
+    out = listed.join(met, "rule_no", "left")
+    return out.select("rule_no", "winner_no", rule_attribute(rules, F.col("rule_no"), "control_id").alias("control_id"),
+                      rule_attribute(rules, F.col("winner_no"), "control_id").alias("winner_control_id"),
+                      F.coalesce("records", F.lit(0)).cast("long").alias("records"))
+
+
 def rule_attribute(rules: list[Rule], rule_no: Column, attr: str) -> Column:
     """A rule attribute (``control_id``, ``category``, ``description``) by rule number."""
     expr = None

@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.timestamps import as_of_literal
+from ..session import fresh_path
 
 MICROS = 1_000_000
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A small aggregate that is read more than once, kept in the shared folder."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _ts(value) -> F.Column:
     return as_of_literal(value)
 
@@ -29,8 +37,9 @@ def control_liveness(signals: DataFrame, controls: list[str], start, end,
     """Share of ``[start, end)`` during which each control was live.
 
     Each signal covers ``[t, t + window)``, clipped to the period; a
-    control's live time is the length of the union of its covers. Covers are
-    cut at ``bucket_secs`` boundaries (the window must not exceed the
+    control's live time is the length of the union of its covers. Signals in
+    one slot of a window's length always overlap, so each slot keeps only its
+    first and last one, however many a busy control has. Covers are cut at ``bucket_secs`` boundaries (the window must not exceed the
     bucket), the union is measured inside each (control, bucket) with a
     running maximum of cover ends, and the buckets are summed. Every control
     in ``controls`` appears, with 0 when it never signalled.
@@ -39,11 +48,14 @@ def control_liveness(signals: DataFrame, controls: list[str], start, end,
         raise ValueError("window_secs must not exceed bucket_secs")
     p0, p1 = F.unix_micros(_ts(start)), F.unix_micros(_ts(end))
     t = F.unix_micros(F.col("timestamp"))
-    s = F.greatest(t, p0)
-    e = F.least(t + F.lit(window_secs * MICROS), p1)
-    # covers outside the period stay as empty pieces, so every signalled control keeps a row
-    covers = (signals.filter(F.col("control_id").isNotNull())
-              .select("control_id", s.alias("s"), F.greatest(e, s).alias("e")))
+    window = F.lit(window_secs * MICROS)
+    # signals outside the period share a null slot with an empty cover, so every signalled control keeps a row
+    slot = F.when((t < p1) & (t + window > p0), F.floor(t / window))
+    slots = (signals.filter(F.col("control_id").isNotNull()).groupBy("control_id", slot.alias("_la_slot"))
+             .agg(F.min(t).alias("_la_first"), F.max(t).alias("_la_last")))
+    inside = F.col("_la_slot").isNotNull()
+    covers = slots.select("control_id", F.when(inside, F.greatest("_la_first", p0)).otherwise(p0).alias("s"),
+                          F.when(inside, F.least(F.col("_la_last") + window, p1)).otherwise(p0).alias("e"))
     b = F.lit(bucket_secs * MICROS)
     first_b = F.floor(F.col("s") / b)
     last_b = F.floor((F.col("e") - 1) / b)
@@ -197,7 +209,7 @@ def throttle_alerts(signals: DataFrame, cooldown: int = 5, chunk_secs: int = 86_
     """
     per_sec = signals_per_second(signals)
     # one row per second that has signals: kept for the walk and for the final join
-    per_sec = per_sec.withColumn("chunk", F.floor(F.col("sec") / F.lit(chunk_secs)).cast("long")).persist()
+    per_sec = _written(per_sec.withColumn("chunk", F.floor(F.col("sec") / F.lit(chunk_secs)).cast("long")), "alert_seconds")
 
     out_schema = "chunk long, entry int, sec long, exit int"
 
@@ -219,7 +231,7 @@ def throttle_alerts(signals: DataFrame, cooldown: int = 5, chunk_secs: int = 86_
             {"chunk": "int64", "entry": "int32", "sec": "Int64", "exit": "Int32"})
 
     walked = per_sec.select("chunk", "sec").groupBy("chunk").applyInPandas(walk_chunk, out_schema)
-    walked = walked.persist()
+    walked = _written(walked, "alert_walks")
     spark = signals.sparkSession
     transitions = walked.filter(F.col("sec").isNull()).select("chunk", "entry", "exit")
     chosen = _resolve_entries(spark, transitions, chunk_secs)
@@ -330,8 +342,8 @@ def top_sources(addresses: DataFrame, min_share: float = 0.01) -> DataFrame:
     then a filter against the total. The heavy hitters are exactly the
     addresses at or above the share.
     """
-    per_ip = addresses.filter(F.col("src_ip").isNotNull()).groupBy("src_ip").agg(
-        F.count(F.lit(1)).cast("long").alias("lines")).persist()
+    per_ip = _written(addresses.filter(F.col("src_ip").isNotNull()).groupBy("src_ip").agg(
+        F.count(F.lit(1)).cast("long").alias("lines")), "address_counts")
     total = per_ip.agg(F.sum("lines").alias("n")).first()["n"] or 0
     return per_ip.filter(F.col("lines") >= F.lit(total * min_share)).select("src_ip", "lines")
 
@@ -359,3 +371,25 @@ __all__ = [
     "redelivered_lines", "ingest_lag_quantiles", "approx_distinct_subjects", "top_sources",
     "host_onboarding_coverage",
 ]
+
+
+# ------------------------------------------------------------------ requests
+
+def follow_requests(records: DataFrame) -> DataFrame:
+    """One row per ``trace``: its time span, its hosts in order, and the origin and spread of its signals.
+
+    ``records`` are classified records with ``trace``, ``host``, ``line_id`` and
+    ``received_at``, which stands in where a record's own time is unknown. Records
+    are first folded per host, so a request of very many lines stays small.
+    """
+    time = F.when(F.col("quality") == S.PARTIAL, F.col("received_at")).otherwise(F.col("timestamp"))
+    at = F.struct(time.alias("time"), F.col("line_id"), F.col("host"))
+    is_signal = F.col("control_id").isNotNull()
+    per_host = records.groupBy("trace", "host").agg(
+        F.min(at).alias("first"), F.max(time).alias("last"), F.count("*").alias("records"), F.count("control_id").alias("signals"),
+        F.min(F.when(is_signal, at)).alias("first_signal"), F.collect_set("control_id").alias("controls"))
+    return per_host.groupBy("trace").agg(
+        F.min("first.time").alias("started_at"), F.max("last").alias("ended_at"), F.sum("records").alias("records"),
+        F.transform(F.array_sort(F.collect_list("first")), lambda x: x["host"]).alias("hosts"), F.sum("signals").alias("signals"),
+        F.min("first_signal")["host"].alias("origin_host"), F.count_if(F.col("signals") > 0).alias("signal_hosts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("controls")))).alias("controls"))

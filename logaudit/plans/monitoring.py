@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import jsonpath as J
+from ..functions import text as X
+from ..operators import classify as C
 from ..operators import monitoring as M
+from ..operators import normalize as N
+from ..operators import redact as R
 from ..operators import reports as RP
 from . import base as B
 
@@ -86,6 +91,24 @@ def ingest_pulse(spark: SparkSession, folder: str) -> DataFrame:
     return M.ingest_pulse(B.records(t, cols=["received_at", "quality"], where=recent), "received_at", tick_us // 1000, ticks)
 
 
+def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Which control rules are hidden by rules tested before them, and which never match."""
+    t = B.tables(spark, folder)
+    return C.rule_overlap(B.redacted(t, cols=["message", "severity", "metadata", "raw", "redactions"]), t.rules())
+
+
+def follow_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request across its hosts: where its signals began and how far they spread."""
+    t = B.tables(spark, folder)
+    # A redelivered line keeps its host, number and text; its first delivery counts.
+    first = F.min(F.struct("received_at", "line_id"))
+    lines = t.read("request_lines").groupBy("host", "seq_no", "value").agg(first.alias("first")).select("host", "value", "first.*")
+    trace = J.string_at(J.first_element(J.parse_exact(X.strip_line(F.col("value")))), "trace")
+    lines = lines.select("host", "line_id", "received_at", "value", F.explode(F.array(trace)).alias("trace")).where("trace <> ''")
+    records = C.classify_records(R.redact_records(N.ingest_lines(lines, t.profile(), B.AS_OF), t.policy("default")), t.rules())
+    return M.follow_requests(B.fence(records, ["trace", "host", "line_id", "received_at", "timestamp", "quality", "control_id"]))
+
+
 def throttle_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts under one global five-second cooldown, stored as the alert table."""
     t = B.tables(spark, folder)
