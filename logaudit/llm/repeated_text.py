@@ -29,6 +29,8 @@ KEY = 64
 #: Bytes of text that are searched for anchors at a time, and bytes around anchors that one task compares at a time.
 PART_BYTES = 1_000_000
 TASK_BYTES = 4_000_000
+#: Bytes around suffixes with the same leading bytes above which their windows are spread over tasks.
+HOT_BYTES = 16_000_000
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
@@ -82,19 +84,36 @@ def _anchors(length: int):
     return run
 
 
+def window_names(data: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and hash of every window of ``length`` bytes in an array of binary values that are at least so long."""
+    data = data.cast(pa.large_binary())
+    offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+    text = np.frombuffer(data.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    windows = np.diff(offsets) - length + 1
+    ends = np.cumsum(windows)
+    row = np.repeat(np.arange(len(windows)), windows)
+    place = np.arange(ends[-1]) - np.repeat(ends - windows, windows)
+    start = offsets[row] + place
+    return row, place, Substrings(text).hashes(start, start + length)
+
+
+def _named_windows(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                row, place, name = window_names(part.column("bytes"), length)
+                of = pa.array(row)
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(of) for c in ("key", "around", "copies")), pa.array(place),
+                                                  pa.array(name.view(np.int64))], ["key", "around", "copies", "place", "name"])
+    return run
+
+
 def _repeated_windows(length: int):
     def run(table: pa.Table) -> pa.Table:
         """The runs of window starts in each row's ``bytes`` that another row has too."""
-        data = table.column("bytes").combine_chunks().cast(pa.large_binary())
-        offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
-        text = np.frombuffer(data.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
-        windows = np.diff(offsets) - length + 1
-        ends = np.cumsum(windows)
-        row = np.repeat(np.arange(len(windows)), windows)
-        place = np.arange(ends[-1]) - np.repeat(ends - windows, windows)
-        start = offsets[row] + place
-        name = Substrings(text).hashes(start, start + length)
+        row, place, name = window_names(table.column("bytes").combine_chunks(), length)
         order = np.argsort(name, kind="stable")
         same = name[order[1:]] == name[order[:-1]]
         repeated = table.column("copies").to_numpy()[row] > 1
@@ -148,13 +167,25 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     place = F.struct(*row, "low", "high")
     partly = stored(shared.where("not whole").groupBy("key", "around").agg(F.count("*").alias("copies"), F.min(place).alias("at"))
                     .select("key", "around", "copies", "at.*"), "partly-shared")
-    text_size = partly.agg(F.sum(F.col("high") - F.col("low") + length)).first()[0] or 0
+    size = F.sum(F.col("high") - F.col("low") + length)
+    text_size = partly.agg(size).first()[0] or 0
+    hot = stored(partly.groupBy("key").agg(size.alias("bytes")).where(F.col("bytes") > HOT_BYTES).select("key"), "hot-keys")
     # Suffixes with the same leading bytes go to one task; tasks get about TASK_BYTES each.
     task = F.pmod(F.xxhash64("key"), F.lit(text_size // TASK_BYTES + 1))
-    same_row = [docs["doc_id"].eqNullSafe(partly["doc_id"]), docs["version"] == partly["version"]]
-    around = docs.join(partly, same_row).select("key", "around", "copies", task.alias("task"), F.substring(
-        F.col("text").cast("binary"), (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("bytes"))
-    windows = around.groupBy("task").applyInArrow(_repeated_windows(length), "key long, around long, from long, to long")
+
+    def around(suffixes: DataFrame) -> DataFrame:
+        same_row = [docs["doc_id"].eqNullSafe(suffixes["doc_id"]), docs["version"] == suffixes["version"]]
+        return docs.join(suffixes, same_row).select("key", "around", "copies", task.alias("task"), F.substring(
+            F.col("text").cast("binary"), (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("bytes"))
+
+    windows = around(partly.join(hot, "key", "left_anti")).groupBy("task").applyInArrow(
+        _repeated_windows(length), "key long, around long, from long, to long")
+    if not hot.isEmpty():
+        # Too much text for one task: each window is a row, and Spark counts the equal ones.
+        named = around(partly.join(hot, "key", "left_semi")).drop("task").mapInArrow(
+            _named_windows(length), "key long, around long, copies long, place long, name long")
+        repeated = stored(named.groupBy("name").agg(F.sum("copies").alias("n")).where("n > 1").select("name"), "repeated-windows")
+        windows = windows.union(named.join(repeated, "name").select("key", "around", "place", "place"))
 
     spans = shared.where("whole").select(*row, F.col("low").alias("start"), (F.col("high") + length).alias("end")).union(
         shared.where("not whole").join(windows, ["key", "around"]).select(*row, F.col("low") + F.col("from"), F.col("low") + F.col("to") + length))

@@ -105,7 +105,9 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.count() == sum(r.copies for r in got) and mixed.columns == DOCS.replace(",", "").split()[::2]
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("hot_bytes", [repeated_text.HOT_BYTES, 500])
+def test_repeated_passages(spark, monkeypatch, hot_bytes):
+    monkeypatch.setattr(repeated_text, "HOT_BYTES", hot_bytes)
     rng = random.Random(8)
     text = lambda n: "".join(rng.choices("abcdé ", k=n))
     shared = [text(250), text(700)]
