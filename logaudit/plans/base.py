@@ -31,7 +31,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
-        return df if name in OPTION_TABLES else spread(df)
+        return df if name in OPTION_TABLES | READ_AS_STORED else spread(df)
 
     _options: dict = field(default_factory=dict)
 
@@ -60,6 +60,8 @@ class Tables:
 
 # Small option tables: read once on the driver, never spread.
 OPTION_TABLES = {"control_rules", "redaction_policies", "log_profiles"}
+# Tables whose rows are whole files, which a shuffle would move, or too light to gain from one.
+READ_AS_STORED = {"log_files", "file_snapshots", "monitored_hosts"}
 
 
 def spread(df: DataFrame) -> DataFrame:
