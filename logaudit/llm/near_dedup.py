@@ -8,7 +8,9 @@ a pair meets in some table with probability (1 - (1 - s^2)^8)^2: 0.9994 at 0.8.
 
 Documents that meet, directly or over others, form a candidate cluster. Each cluster's
 full shingle sets are compared exactly, so what the tables bring together by chance is
-never linked, and no pairs leave a task.
+never linked, and no pairs leave a task. A cluster too large for one task is compared in
+blocks, then one document of each group found stands for it in the next pass. What is still
+apart meets again only where enough of its shingles occur in another group.
 """
 
 from __future__ import annotations
@@ -16,9 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .staging import connected_components, stored
@@ -27,8 +28,8 @@ from .words import SHINGLE_BASE, mix, parts, powers, shingle_sets
 #: Half-keys in each of the two collections, and minhashes in a half-key.
 HALF_KEYS = 8
 HALF_KEY_HASHES = 2
-#: Shingles (of 8 bytes) that one task compares at a time; larger clusters are compared in tiles.
-TILE_SHINGLES = 1_000_000
+#: Shingles (of 8 bytes) in a block; one task compares one or two blocks at a time.
+BLOCK_SHINGLES = 200_000
 
 
 def half_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -71,11 +72,10 @@ def _shingles(size: int):
         for batch in batches:
             for part in parts(batch):
                 shingles, offsets = shingle_sets(part.column("text"), size)
-                packed = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(part), [None, pa.py_buffer(offsets * 8), pa.py_buffer(shingles)])
+                sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("cluster"), part.column("tiles"), packed.cast(pa.binary())],
-                    ["doc_id", "cluster", "tiles", "shingles"])
+                    [part.column("doc_id"), part.column("cluster"), part.column("blocks"), sets],
+                    ["doc_id", "cluster", "blocks", "shingles"])
     return run
 
 
@@ -130,14 +130,77 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links(percent: int):
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        ids = tile["doc_id"].to_numpy()
-        component = linked_sets([np.frombuffer(s, np.uint64) for s in tile["shingles"]], percent)
-        first = pd.Series(ids).groupby(component).transform("min").to_numpy()
-        return pd.DataFrame({"a": ids, "b": first})[ids != first]
+    def run(block: pa.Table) -> pa.Table:
+        """Each document of a block that has links, with the smallest id that they reach there."""
+        ids = block.column("doc_id").to_numpy()
+        shingles = block.column("shingles").combine_chunks()
+        sets = np.split(shingles.flatten().to_numpy().view(np.uint64), np.cumsum(shingles.value_lengths().to_numpy())[:-1])
+        component = linked_sets(sets, percent)
+        first = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(first, component, ids)
+        first = first[component]
+        return pa.table([pa.array(ids[ids != first]), pa.array(first[ids != first])], ["a", "b"])
     return run
 
 
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(F.sum(shingles) / BLOCK_SHINGLES)
+
+
+def cluster_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``-``b`` that join all similar documents of each cluster.
+
+    ``members`` has ``doc_id``, ``cluster`` and ``blocks``, the number of blocks that the cluster fills.
+    """
+    def sets(of: DataFrame) -> DataFrame:
+        return docs.join(of, "doc_id").mapInArrow(
+            _shingles(shingle_words), "doc_id long, cluster long, blocks long, shingles array<long>").where("size(shingles) > 0")
+
+    def within_blocks(of: DataFrame) -> DataFrame:
+        dealt = of.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))))
+        return stored(dealt.groupBy("cluster", "block").applyInArrow(_links(percent), "a long, b long"), "block-links")
+
+    links = within_blocks(sets(members))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    # The first document of each group found stands for it in the next pass, as long as that joins many groups.
+    size = F.size("shingles")
+    large = stored(sets(large), "large-clusters").drop("blocks")
+    heads, before, found = large, large.count(), links
+    while True:
+        heads = stored(heads.join(found.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "heads")
+        left = heads.count()
+        if 2 * left > before:
+            break
+        before = left
+        found = within_blocks(heads.join(heads.groupBy("cluster").agg(_blocks(size).alias("blocks")), "cluster"))
+        links = links.union(found)
+
+    # A document can only be linked to another group if so much of its set occurs outside its own.
+    groups = connected_components(links, "groups")
+    large = stored(large.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "cluster", "shingles", F.coalesce("component", "doc_id").alias("group")), "grouped")
+    each = large.select("doc_id", "cluster", "group", F.explode("shingles").alias("shingle"))
+    across = (each.groupBy("cluster", "shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+              .where("first < last").select("cluster", "shingle"))
+    outside = each.join(across, ["cluster", "shingle"]).groupBy("doc_id").agg(F.count("*").alias("outside"))
+    apart = stored(large.join(outside, "doc_id").where(100 * F.col("outside") >= percent * size).drop("outside"), "apart")
+
+    # The other groups' blocks meet each other and those of the cluster's main group, which needn't meet among themselves.
+    totals = apart.groupBy("cluster", "group").agg(F.sum(size).alias("n"), _blocks(size).alias("blocks"))
+    main = totals.groupBy("cluster").agg(F.max(F.struct("n", "group", "blocks")).alias("main"), F.sum("n").alias("n"))
+    main = main.select("cluster", F.col("main.group").alias("main"), F.col("main.blocks").alias("main_blocks"),
+                       F.ceil((F.col("n") - F.col("main.n")) / BLOCK_SHINGLES).alias("blocks")).where("blocks > 0")
+    name, in_main = F.xxhash64("doc_id"), F.col("group") == F.col("main")
+    block = F.when(in_main, F.col("blocks") + F.pmod(name, "main_blocks")).otherwise(F.pmod(name, "blocks"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))
+    tile = F.transform(met, lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
+    tiles = apart.join(main, "cluster").select("doc_id", "cluster", "shingles", F.explode(tile).alias("tile"))
+    return links.union(tiles.groupBy("cluster", "tile").applyInArrow(_links(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -162,16 +225,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     clusters = stored(connected_components(met, "candidate-clusters"), "clusters")
 
     sizes = (clusters.join(distinct.select(F.col("first_id").alias("node"), "n_shingles"), "node")
-             .groupBy("component").agg(F.ceil(F.sum("n_shingles") / (TILE_SHINGLES // 2)).alias("tiles")))
-    members = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "tiles")
-    sets = docs.join(members, "doc_id").mapInArrow(
-        _shingles(shingle_words), "doc_id long, cluster long, tiles long, shingles binary").where("length(shingles) > 0")
-    # A cluster of several blocks is compared block by block, each pair of blocks in a task of its own.
-    block = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
-    tile = F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("tiles") - 1, F.lit(0))),
-                       lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
-    links = (sets.withColumn("tile", F.explode(tile)).groupBy("cluster", "tile")
-             .applyInPandas(_links(percent), "a long, b long"))
+             .groupBy("component").agg(_blocks(F.col("n_shingles")).alias("blocks")))
+    members = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
+    links = cluster_links(docs, members, shingle_words, percent)
     # The copies of a set are one node, named by their smallest id. An id that has several texts links their nodes.
     nodes = known.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     same_id = known.join(nodes, same_set).select(

@@ -76,9 +76,9 @@ def components(sets, percent):
     return [root(i) for i in range(len(sets))]
 
 
-@pytest.mark.parametrize("tile", [near_dedup.TILE_SHINGLES, 3000])
-def test_near_duplicates(spark, monkeypatch, tile):
-    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile)
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 1500, 400])
+def test_near_duplicates(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     rows = [r for r in sample_texts() if r[0] is not None]
     got = near_dedup.near_duplicates(documents(spark, rows), shingle_words=4).collect()
     sets = [shingles(t, 4) for _, t in rows]
@@ -89,6 +89,19 @@ def test_near_duplicates(spark, monkeypatch, tile):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_drifting_copies_in_many_blocks(spark, monkeypatch):
+    """Each text differs from the one before in a word, so the ends of the chain have little in common."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    text, rows = [f"w{i}" for i in range(60)], []
+    for i in range(60):
+        text[i * 7 % 60] = f"x{i}"
+        rows.append((i, " ".join(text)))
+    rows += [(100 + i, " ".join(text[:20] + [f"y{i}.{j}" for j in range(40)])) for i in range(20)]
+    got = near_dedup.near_duplicates(documents(spark, rows), shingle_words=4).collect()
+    want = components([shingles(t, 4) for _, t in rows], 80)
+    assert {r.doc_id: r.component_id for r in got} == {i: rows[c][0] for (i, _), c in zip(rows, want)}
+
+
 def test_near_duplicates_of_odd_ids(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "u v w x y z"), (3, "u v w x y z"), (None, "a b c d e f"), (4, None)]
     got = near_dedup.near_duplicates(documents(spark, rows)).collect()
