@@ -119,9 +119,10 @@ def _word_scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
         hit, at = known(token)
         np.maximum.at(score, word[hit], model.scores[at])
     hits = np.flatnonzero(score > 0)
-    # A word that only repeats the last scoring word of its text says nothing new: junk repeats one word hundreds of times.
+    # A word right after itself says nothing new: junk repeats one word hundreds of times. With other words between, each use counts.
     document = np.searchsorted(first, hits, side="right")
-    hits = hits[np.concatenate(([True], (whole[hits[1:]] != whole[hits[:-1]]) | (document[1:] != document[:-1])))[:len(hits)]]
+    again = (np.diff(hits) == 1) & (whole[hits[1:]] == whole[hits[:-1]]) & (document[1:] == document[:-1])
+    hits = hits[np.concatenate(([True], ~again))[:len(hits)]]
     return hits, score[hits], begins, ends, first
 
 

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logaudit.llm import mixing, packing, repeated_text, toxicity
@@ -170,6 +171,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(r.score < 0.7 for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
+def test_every_use_of_a_toxic_word_counts(spark):
+    words, *_ = toxicity.word_tokens(pa.array(["grumblefix"]))
+    model = toxicity.Model(next(words)[1], np.array([4.0]), -0.05)
+    dense = "grumblefix you grumblefix old grumblefix"
+    docs = documents(spark, [(1, f"{dense} {'clean ' * 400}{dense}", None), (2, "grumblefix " * 50, None), (3, "grumblefix", None)])
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
+    assert [(p.start, p.end) for p in got[1].passages] == [(0, len(dense)), (len(dense) + 2401, 2 * len(dense) + 2401)]
+    assert not got[2].passages and got[2].score < got[3].score
+
+
 def test_no_documents(spark, tokenizer_file):
     docs = documents(spark, [])
     assert packing.pack(packing.token_pieces(docs, tokenizer_file)).count() == 0
