@@ -33,9 +33,12 @@ MAX_PAGES = 2000
 TREES, DEPTH = 15, 4
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style noscript template head title textarea select button svg math iframe object audio video canvas".split())
+#: Elements whose text a page does not show as text. A head holds no others, and may lack its end tag, so it needs no entry.
+UNSEEN = frozenset("script style noscript template title textarea select button svg annotation annotation-xml iframe object audio video canvas".split())
 #: Elements that a new one of the same group ends.
 SIBLINGS = {t: frozenset(g.split()) for g in ("li", "dt dd", "tr", "td th", "option") for t in g.split()}
 FURNITURE = frozenset("ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
@@ -78,7 +81,7 @@ class Page(HTMLParser):
             return
         self._end_run()
         self.link = False
-        if tag in VOID or tag in ("html", "body"):
+        if tag in VOID or tag in ("html", "head", "body"):
             return
         if self.tag[self.open[-1]] == "p" or self.tag[self.open[-1]] in SIBLINGS.get(tag, ()):
             self.open.pop()

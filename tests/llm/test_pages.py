@@ -61,6 +61,16 @@ def test_articles(spark):
     assert html_extract.fit_trees(pages(spark, [])) == []
 
 
+def test_open_heads_and_formulas(spark):
+    trees = html_extract.fit_trees(pages(spark, [(i, "u", page(i, "article")) for i in range(60)]))
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding='application/x-tex'>E=m</annotation></semantics></math>"
+    whole = page(61, "article").replace("It says", f"So {formula} holds. It says")
+    want = "\n\n".join(["Title 61 & more", *(PARAGRAPH.format(k).replace("It says", "So E=m holds. It says") for k in range(2))])
+    heads = ["", "<head><title>T</title></head>", "<head><meta charset=utf-8><title>T</title><style>p {}</style>"]
+    rows = [(i, "u", whole.replace("<body>", head + body)) for i, (head, body) in enumerate((h, b) for h in heads for b in ("<body>", ""))]
+    assert [r.text for r in html_extract.extract_text(pages(spark, rows), trees).collect()] == [want] * 6
+
+
 def test_secrets_are_scanned_once(spark):
     # Made-up credentials for this test.
     texts = [(1, "é token: abcdefghijkl, AKIA" + "Q7" * 8), (2, "password=short secret = \"0123456789abcdef0\""), (3, None), (4, ""), (5, "API_KEY=token=abcdefghijkl"),
