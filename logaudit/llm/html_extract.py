@@ -46,6 +46,8 @@ FURNITURE = frozenset("ad ads advert advertisement alert aside banner breadcrumb
                       "pagination popup promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored "
                       "subscribe toolbar widget".split())
 ARTICLE = frozenset("article content entry main post story".split())
+#: Elements whose id can speak of furniture. Ids of headings, sections and other blocks are mostly made from a title, as in "related-work".
+BOXES = frozenset("div ul ol table td".split())
 NAMES = slice(8, 12)  # the features that names give
 
 
@@ -55,6 +57,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.own = [-1], ["html"], [(0, 0)]
+        self.furniture = [False]  # by a whole tag, class or role name
         self.runs: list[tuple[int, str]] = []
         self.links, self.tags = [0], [0]
         self.open, self.text, self.link, self.unseen = [0], [], False, []
@@ -85,11 +88,15 @@ class Page(HTMLParser):
             return
         if self.tag[self.open[-1]] == "p" or self.tag[self.open[-1]] in SIBLINGS.get(tag, ()):
             self.open.pop()
-        names = {tag, *(w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", (v or "").lower()))}
+        whole = {tag, *(w for k, v in attrs if k in ("class", "role") for w in (v or "").lower().split())}
+        names = {tag, *(w for name in whole - {tag} for w in re.findall("[a-z]+", name))}
+        ids = {w for k, v in attrs if k == "id" for w in re.findall("[a-z]+", (v or "").lower())}
+        telling = names | ids if tag in BOXES and "section" not in whole else names
         self.parent.append(self.open[-1])
         self.open.append(len(self.tag))
         self.tag.append(tag)
-        self.own.append((len(names & FURNITURE), len(names & ARTICLE)))
+        self.own.append((len(telling & FURNITURE), len((names | ids) & ARTICLE)))
+        self.furniture.append(bool(whole & FURNITURE))
         self.links.append(0)
         self.tags.append(0)
 
@@ -173,7 +180,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             inside = [False] * len(page.tag)
             for i in range(1, len(inside)):
-                inside[i] = (inside[page.parent[i]] or page.tag[i] in ("article", "main")) and not page.own[i][0]
+                inside[i] = (inside[page.parent[i]] or page.tag[i] in ("article", "main")) and not page.furniture[i]
             found = page.features()
             nameless = found.copy()
             nameless[:, NAMES] = 0

@@ -71,6 +71,20 @@ def test_open_heads_and_formulas(spark):
     assert [r.text for r in html_extract.extract_text(pages(spark, rows), trees).collect()] == [want] * 6
 
 
+def test_blocks_with_ids_made_from_titles(spark):
+    trees = html_extract.fit_trees(pages(spark, [(i, "u", page(i, "article")) for i in range(60)]))
+    blocks = ["<h2 id='related-work'>Related work</h2>", "<h2 id=search-and-rescue>Search and rescue</h2>",
+              f"<section id=social-impact><h2>Social impact</h2><p>{PARAGRAPH.format(7)}</section>",
+              f"<div class='section' id=cookie-recipes><h2>Cookie recipes</h2><p>{PARAGRAPH.format(8)}</div>", f"<p id=share-prices>{PARAGRAPH.format(9)}"]
+    comments = f"<div id=comments><p>{PARAGRAPH.format(6)}</div>"
+    rows = [(61, "u", page(61, "article").replace("</article>", "".join(blocks) + comments + "</article>"))]
+    want = ["Title 61 & more", PARAGRAPH.format(0), PARAGRAPH.format(1), "Related work", "Search and rescue", "Social impact", PARAGRAPH.format(7),
+            "Cookie recipes", PARAGRAPH.format(8), PARAGRAPH.format(9)]
+    assert html_extract.extract_text(pages(spark, rows), trees).first().text.split("\n\n") == want
+    marked = html_extract.Page("<article><h2 id=related-work>A</h2><div id=share-prices>B</div><div class=comments>C</div><div class=cookie-recipe>D</div></article>")
+    assert marked.furniture == [False, False, False, False, True, False]
+
+
 def test_secrets_are_scanned_once(spark):
     # Made-up credentials for this test.
     texts = [(1, "é token: abcdefghijkl, AKIA" + "Q7" * 8), (2, "password=short secret = \"0123456789abcdef0\""), (3, None), (4, ""), (5, "API_KEY=token=abcdefghijkl"),
