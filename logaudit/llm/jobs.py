@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
-from . import exact_dedup, html_extract, mixing, near_dedup, nearest, packing, repeated_text, secret_scan, toxicity, url_filter
+from . import (exact_dedup, html_extract, lexical, mixing, near_dedup, nearest, packing, phrases, repeated_text, secret_scan, toxicity,
+               url_filter, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +75,20 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words stick together most."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"), longest=3, threshold=10, cover_percent=50, top=2000)
+
+
+def search_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark text."""
+    return lexical.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a web archive, written and read back."""
+    archives = fresh_path(spark, "web-archives")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -81,17 +81,22 @@ def word_spans(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.
     return data, begins, ends, np.searchsorted(begins, offsets)
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word (A-Z in lower case), and the first word of each text (one more entry than texts)."""
-    data, begins, ends, first = word_spans(texts, word_bytes)
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """The hash of every word that :func:`word_spans` found."""
     if not len(begins):
-        return np.zeros(0, np.uint64), first
+        return np.zeros(0, np.uint64)
     lengths = ends - begins
     inside = word_bytes[data]
     place = np.flatnonzero(inside) - np.repeat(begins, lengths)
     codes = BYTE_CODES[data[inside]] * powers(BASE, int(lengths.max()))[place]
     starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    return mix(np.add.reduceat(codes, starts)), first
+    return mix(np.add.reduceat(codes, starts))
+
+
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word (A-Z in lower case), and the first word of each text (one more entry than texts)."""
+    data, begins, ends, first = word_spans(texts, word_bytes)
+    return span_hashes(data, begins, ends, word_bytes), first
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
