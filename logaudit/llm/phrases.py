@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -152,24 +153,18 @@ def _survivors(threshold: int, mass: dict[int, int], bits: int):
         return pa.RecordBatch.from_arrays([pa.array([of], pa.int64()), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["slice", "marks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, summary, waiting, size = None, None, [], 0
-        for batch in batches:
-            for of, names, counts in zip(*(batch.column(c) for c in ("slice", "names", "counts"))):
-                if of.as_py() != now:
-                    if summary:
-                        summary.merge(*map(np.concatenate, zip(*waiting)))
-                        yield table(now, summary)
-                    now, waiting, size = of.as_py(), [], 0
-                    summary = Summary(mass[now] // threshold + 1)
-                waiting.append((np.frombuffer(names.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)))
-                size += len(waiting[-1][0])
-                if size > summary.capacity:
-                    summary.merge(*map(np.concatenate, zip(*waiting)))
-                    waiting, size = [], 0
-        if summary:
-            if waiting:
-                summary.merge(*map(np.concatenate, zip(*waiting)))
-            yield table(now, summary)
+        rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("slice", "names", "counts"))))
+        for of, summaries in groupby(rows, key=lambda row: row[0].as_py()):
+            summary, names, counts = Summary(mass[of] // threshold + 1), [], []
+            for _, some, times in summaries:
+                names.append(np.frombuffer(some.as_buffer(), "<u4"))
+                counts.append(np.frombuffer(times.as_buffer(), "<u4").astype(np.int64))
+                if sum(map(len, names)) > summary.capacity:
+                    summary.merge(np.concatenate(names), np.concatenate(counts))
+                    names, counts = [], []
+            if names:
+                summary.merge(np.concatenate(names), np.concatenate(counts))
+            yield table(of, summary)
     return run
 
 
