@@ -31,6 +31,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .staging import stored
 from .url_filter import host_of
 
 #: Records, and bytes of them, from which a block of the index is full.
@@ -157,8 +158,9 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
     store.create_dir(root, recursive=True)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", url_key("url").alias("key"), F.sha2(payload, 256).alias("digest"))
-    copied = (pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-              .where("n > 1 and first is not null").drop("n"))
+    # From a written table Spark knows the size, and pages needn't be moved to meet few copies.
+    copied = stored(pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                    .where("n > 1 and first is not null").drop("n"), "copied-payloads")
     refers_to = F.when(F.coalesce(F.col("page_id") > F.col("first"), F.col("first").isNotNull()), F.col("first"))
     ready = pages.join(copied, "digest", "left").select("key", "page_id", "url", "html", "digest", refers_to.alias("refers_to"))
     in_order = ready.repartitionByRange("key", "page_id", "digest").sortWithinPartitions("key", "page_id")
