@@ -24,8 +24,10 @@ from .words import SHINGLE_BASE, mix, parts, powers, span_hashes, word_spans
 
 #: Bits of the table of survivors: 32 MB whatever the corpus.
 TABLE_BITS = 2**28
+#: Slices for each split of the text, which keeps a slice's summaries to some tens of megabytes.
+SPLIT_SLICES = 16
 #: Bytes of text whose sequences one task sorts at a time.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 
 #: Words end at space and tab, pieces also at punctuation and line ends.
 PIECE_ENDS = np.zeros(256, dtype=bool)
@@ -194,14 +196,14 @@ def frequent_sequences(docs: DataFrame, longest: int = 3, threshold: int = 10) -
     Under a null ``phrase``, ``n`` is the number of words of the language.
     """
     spark = docs.sparkSession
-    # As many slices as the text has splits, so that a slice's summary fits one task.
-    slices = min(1 << (docs.rdd.getNumPartitions() - 1).bit_length(), TABLE_BITS // 8)
+    splits = docs.rdd.getNumPartitions()
+    slices = min(1 << (SPLIT_SLICES * splits - 1).bit_length(), TABLE_BITS // 8)
     bits = TABLE_BITS // slices
     summaries = stored(docs.mapInArrow(_summaries(longest, slices), "slice long, mass long, names binary, counts binary"), "summaries")
     mass = {r["slice"]: r["mass"] for r in summaries.groupBy("slice").agg(F.sum("mass").alias("mass")).collect()}
-    dealt = summaries.select("slice", "names", "counts").repartition(slices, "slice").sortWithinPartitions("slice")
+    dealt = summaries.select("slice", "names", "counts").repartition(splits, "slice").sortWithinPartitions("slice")
     table = bytearray(TABLE_BITS // 8)
-    for row in dealt.mapInArrow(_survivors(threshold, mass, bits), "slice long, marks binary").toLocalIterator():
+    for row in stored(dealt.mapInArrow(_survivors(threshold, mass, bits), "slice long, marks binary"), "survivors").collect():  # as large as the table
         table[row["slice"] * bits // 8:(row["slice"] + 1) * bits // 8] = row["marks"]
     counted = docs.mapInArrow(_counted(longest, slices, bits, spark.sparkContext.broadcast(bytes(table))), "lang string, phrase string, n long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= threshold)), "frequent")
