@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ from .words import SHINGLE_BASE, mix, parts, powers, span_hashes, word_spans
 TABLE_BITS = 2**28
 #: Slices for each split of the text, which keeps a slice's summaries to some tens of megabytes.
 SPLIT_SLICES = 16
-#: Bytes of text whose sequences one task sorts at a time.
-PART_BYTES = 4_000_000
+#: Bytes of text that a task handles at a time, and sequences that it sorts at a time.
+PART_BYTES = 1_000_000
+SORTED = 3_000_000
 
 #: Words end at space and tab, pieces also at punctuation and line ends.
 PIECE_ENDS = np.zeros(256, dtype=bool)
@@ -108,18 +109,27 @@ def _slices(hashes: np.ndarray, slices: int) -> np.ndarray:
 
 def _summaries(longest: int, slices: int):
     """Counts of each part of the text, one row for each slice: sequences as 32-bit names within their slice, which may coincide."""
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        names, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        of = names >> np.uint64(32)
+        begins = np.flatnonzero(np.concatenate((np.ones(min(len(of), 1), bool), of[1:] != of[:-1])))
+        bounds = list(pairwise([*begins.tolist(), len(of)]))
+        names, counts = names.astype("<u4"), counts.astype("<u4")
+        return pa.RecordBatch.from_arrays([
+            pa.array(of[begins].astype(np.int64)), pa.array([int(counts[a:b].sum(dtype=np.int64)) for a, b in bounds], pa.int64()),
+            pa.array([names[a:b].tobytes() for a, b in bounds], pa.binary()),
+            pa.array([counts[a:b].tobytes() for a, b in bounds], pa.binary())], ["slice", "mass", "names", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = []
         for batch in batches:
             for part in parts(batch, size=PART_BYTES):
-                names, counts = np.unique(_slices(Sequences(part, longest).hashes, slices), return_counts=True)
-                of = names >> np.uint64(32)
-                begins = np.flatnonzero(np.concatenate((np.ones(min(len(of), 1), bool), of[1:] != of[:-1])))
-                bounds = [*begins.tolist(), len(of)]
-                names, counts = names.astype("<u4"), counts.astype("<u4")
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(of[begins].astype(np.int64)), pa.array([int(counts[a:b].sum(dtype=np.int64)) for a, b in zip(bounds, bounds[1:])], pa.int64()),
-                    pa.array([names[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["slice", "mass", "names", "counts"])
+                hashes.append(_slices(Sequences(part, longest).hashes, slices))
+                if sum(map(len, hashes)) > SORTED:
+                    yield counted(hashes)
+                    hashes = []
+        if hashes:
+            yield counted(hashes)
     return run
 
 
@@ -201,7 +211,7 @@ def frequent_sequences(docs: DataFrame, longest: int = 3, threshold: int = 10) -
     bits = TABLE_BITS // slices
     summaries = stored(docs.mapInArrow(_summaries(longest, slices), "slice long, mass long, names binary, counts binary"), "summaries")
     mass = {r["slice"]: r["mass"] for r in summaries.groupBy("slice").agg(F.sum("mass").alias("mass")).collect()}
-    dealt = summaries.select("slice", "names", "counts").repartition(splits, "slice").sortWithinPartitions("slice")
+    dealt = summaries.select("slice", "names", "counts").repartition(4 * splits, "slice").sortWithinPartitions("slice")
     table = bytearray(TABLE_BITS // 8)
     for row in stored(dealt.mapInArrow(_survivors(threshold, mass, bits), "slice long, marks binary"), "survivors").collect():  # as large as the table
         table[row["slice"] * bits // 8:(row["slice"] + 1) * bits // 8] = row["marks"]

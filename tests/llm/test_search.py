@@ -37,6 +37,7 @@ def in_order(df):
 @pytest.mark.parametrize("parts", [1, 5])
 def test_phrases_equal_sql(spark, parts, monkeypatch):
     monkeypatch.setattr(phrases, "PART_BYTES", 20_000)  # several summaries for each slice
+    monkeypatch.setattr(phrases, "SORTED", 10_000)
     texts = some_texts(700, 1)
     # Columns that the operator names too; null, empty and repeated texts; one text that holds most words.
     rows = [(t, random.Random(i).choice(["en", "de", None, "und"]), "x", 1) for i, t in enumerate(texts)]
