@@ -152,22 +152,21 @@ def cluster_links(docs: DataFrame, members: DataFrame, shingle_words: int, perce
 
     ``members`` has ``doc_id``, ``cluster`` and ``blocks``, the number of blocks that the cluster fills.
     """
-    def sets(of: DataFrame) -> DataFrame:
-        return docs.join(of, "doc_id").mapInArrow(
-            _shingles(shingle_words), "doc_id long, cluster long, blocks long, shingles array<long>").where("size(shingles) > 0")
+    # Texts move once to meet their clusters; what comes later reads the sets.
+    sets = stored(docs.join(members, "doc_id").mapInArrow(
+        _shingles(shingle_words), "doc_id long, cluster long, blocks long, shingles array<long>").where("size(shingles) > 0"), "cluster-sets")
 
     def within_blocks(of: DataFrame) -> DataFrame:
         dealt = of.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))))
         return stored(dealt.groupBy("cluster", "block").applyInArrow(_links(percent), "a long, b long"), "block-links")
 
-    links = within_blocks(sets(members))
-    large = members.where("blocks > 1")
+    links = within_blocks(sets)
+    large = sets.where("blocks > 1").drop("blocks")
     if large.isEmpty():
         return links
 
-    # The first document of each group found stands for it in the next pass, as long as that joins many groups.
     size = F.size("shingles")
-    large = stored(sets(large), "large-clusters").drop("blocks")
+    # The first document of each group found stands for it in the next pass, as long as that joins many groups.
     heads, before, found = large, large.count(), links
     while True:
         heads = stored(heads.join(found.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "heads")
