@@ -47,11 +47,15 @@ class Substrings:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first and last window start, hash of the leading bytes and hash of all that its windows cover, for every anchor."""
+    """For every anchor: text number, first and last window start, last window start of its run, hash of the leading bytes and hash of all that its windows cover.
+
+    Where a text repeats itself at once, as in a long run of one character, neighbouring anchors cover the same bytes one after
+    the other. The first stands for such a run, all of whose windows occur in it twice at least.
+    """
     long = np.flatnonzero(np.diff(offsets) >= length)
     none = np.zeros(0, np.int64)
     if not len(long):
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     text = Substrings(data)
     width = length - KEY + 1
     n = len(data) - KEY + 1
@@ -70,17 +74,33 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     last = np.append(first[1:], len(at)) - 1
     low, high, at = start[first], start[last], at[first]
     around = text.hashes(low, high + length) ^ mix((at - low).astype(np.uint64) << np.uint64(32) | (high - low).astype(np.uint64))
-    return owner[first], low - offsets[owner[first]], high - offsets[owner[first]], keys[at], around
+    owner, key = owner[first], keys[at]
+    head = np.flatnonzero(np.concatenate(([True], (around[1:] != around[:-1]) | (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))))
+    run_high = high[np.append(head[1:], len(high)) - 1]
+    owner, start = owner[head], offsets[owner[head]]
+    return owner, low[head] - start, high[head] - start, run_high - start, key[head], around[head]
+
+
+def anchors_in_pieces(data: np.ndarray, offsets: np.ndarray, length: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The anchors of some texts. A long text comes in pieces of its windows; those of an anchor that lies at a cut are then told in two rows."""
+    if len(offsets) != 2 or len(data) <= size:
+        yield anchors(data, offsets, length)
+        return
+    for at in range(0, len(data) - length + 1, size):
+        piece = data[at:at + size + length - 1]
+        text, low, high, run_high, key, around = anchors(piece, np.array([0, len(piece)]), length)
+        yield text, low + at, high + at, run_high + at, key, around
 
 
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, size=PART_BYTES):
-                text, low, high, key, around = anchors(*text_bytes(part.column("text")), length)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id").take(pa.array(text)), part.column("version").take(pa.array(text)), pa.array(low), pa.array(high),
-                    pa.array(key.view(np.int64)), pa.array(around.view(np.int64))], ["doc_id", "version", "low", "high", "key", "around"])
+                for text, low, high, run_high, key, around in anchors_in_pieces(*text_bytes(part.column("text")), length, PART_BYTES):
+                    yield pa.RecordBatch.from_arrays([
+                        part.column("doc_id").take(pa.array(text)), part.column("version").take(pa.array(text)), pa.array(low), pa.array(high),
+                        pa.array(run_high), pa.array(key.view(np.int64)), pa.array(around.view(np.int64))],
+                        ["doc_id", "version", "low", "high", "run_high", "key", "around"])
     return run
 
 
@@ -159,7 +179,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         raise ValueError(f"length must be at least {2 * KEY}")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     row = ["doc_id", "version"]
-    found = stored(docs.mapInArrow(_anchors(length), "doc_id long, version long, low long, high long, key long, around long"), "anchors")
+    found = stored(docs.mapInArrow(_anchors(length), "doc_id long, version long, low long, high long, run_high long, key long, around long"), "anchors")
     keys = found.groupBy("key").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("whole")).where("n > 1")
     # From a written table, Spark can split the join where a key has very many suffixes.
     shared = stored(found.join(stored(keys.drop("n"), "shared-keys"), "key"), "shared-anchors")
@@ -189,6 +209,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
 
     spans = shared.where("whole").select(*row, F.col("low").alias("start"), (F.col("high") + length).alias("end")).union(
         shared.where("not whole").join(windows, ["key", "around"]).select(*row, F.col("low") + F.col("from"), F.col("low") + F.col("to") + length))
+    spans = spans.union(found.where("run_high > high").select(*row, "low", F.col("run_high") + length))
     spans = spans.groupBy(*row).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return (docs.join(spans, [docs["doc_id"].eqNullSafe(spans["doc_id"]), docs["version"] == spans["version"]], "left")
             .select(docs["doc_id"], "text", "spans")

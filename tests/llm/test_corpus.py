@@ -44,6 +44,12 @@ def test_token_ids_are_those_of_the_tokenizer(tokenizer_file):
         assert fast(text).tolist() == slow.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space(tokenizer_file):
+    encode = packing.encoder(tokenizer_file)
+    text = "a" + " " * 2_000_000 + "b"
+    assert encode(text).tolist() == [*encode("a"), *[encode(" ")[0]] * 1_999_999, *encode(" b")]
+
+
 def test_packed_sequences_hold_every_token_once(spark, tokenizer_file):
     rows = some_texts()
     pieces = packing.token_pieces(documents(spark, rows), tokenizer_file, capacity=64, with_ids=True)
@@ -106,14 +112,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.count() == sum(r.copies for r in got) and mixed.columns == DOCS.replace(",", "").split()[::2]
 
 
-@pytest.mark.parametrize("hot_bytes", [repeated_text.HOT_BYTES, 500])
-def test_repeated_passages(spark, monkeypatch, hot_bytes):
+@pytest.mark.parametrize("hot_bytes, part_bytes", [(repeated_text.HOT_BYTES, repeated_text.PART_BYTES), (500, 300)])
+def test_repeated_passages(spark, monkeypatch, hot_bytes, part_bytes):
     monkeypatch.setattr(repeated_text, "HOT_BYTES", hot_bytes)
+    monkeypatch.setattr(repeated_text, "PART_BYTES", part_bytes)
     rng = random.Random(8)
     text = lambda n: "".join(rng.choices("abcdé ", k=n))
     shared = [text(250), text(700)]
     bodies = [text(rng.randint(0, 300)) + rng.choice([*shared, ""]) + text(rng.randint(0, 300)) for _ in range(40)]
     bodies += ["ab" * 300, "z" * 128, "z" * 200, "q" * 127, None, "", bodies[0], shared[1] + shared[1]]
+    bodies += ["y" * 5000, text(9) + "y" * 128 + text(9), text(50) + "abc" * 400 + text(50), text(4000)]
     rows = [(i, b, None) for i, b in enumerate(bodies)]
     got = {r.doc_id: r for r in repeated_text.repeated_passages(documents(spark, rows), length=128).collect()}
     data = [(b or "").encode() for b in bodies]
@@ -127,6 +135,21 @@ def test_repeated_passages(spark, monkeypatch, hot_bytes):
         assert (got[i].n_bytes, got[i].removed, got[i].kept_sha256) == (len(d), edges, hashlib.sha256(kept).hexdigest())
 
 
+def test_passages_just_under_and_over_the_length(spark):
+    rng = random.Random(10)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    under, over = text(399), text(401)
+    rows = [(i, f"{text(500)}{i}{passage}{i}{text(500)}", None) for i, passage in enumerate([under, under, over, over, over])]
+    found = repeated_text.repeated_passages(documents(spark, rows), length=400).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [0, 0, 401, 401, 401]
+
+
+def test_long_runs_of_one_character(spark):
+    rows = [(1, "a" * 20_000_000, None), (2, "b" + "a" * 400 + "b", None), (3, "c" + "a" * 399 + "c", None)]
+    found = repeated_text.repeated_passages(documents(spark, rows), length=400).orderBy("doc_id").collect()
+    assert [r.removed for r in found] == [[[0, 20_000_000]], [[1, 401]], []]
+
+
 def test_maximal_segments_by_their_definition():
     """The best segment is maximal, and so are the best ones on both sides of it."""
     def by_definition(scores, at=0):
