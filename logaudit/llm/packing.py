@@ -36,8 +36,17 @@ def encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids under a ``tokenizers`` JSON file, without added special tokens.
 
     Plain byte-level BPE, with merges in the order of their ids, runs on ``tiktoken``, which
-    gives the same ids in a fifth of the time; every other model runs on ``tokenizers``.
+    gives the same ids in a fifth of the time; every other model runs on ``tokenizers``, and so do
+    texts with runs of white space that are too long for the fast one (over a million characters).
     """
+    from tokenizers import Tokenizer
+
+    def slow(text: str) -> np.ndarray:
+        if not loaded:
+            loaded.append(Tokenizer.from_file(tokenizer_file))
+        return np.array(loaded[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
+    loaded: list[Tokenizer] = []
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = json.load(f)
     model, vocab = spec["model"], spec["model"].get("vocab")
@@ -57,11 +66,15 @@ def encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
             added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
             ranks = {bytes(byte_of[c] for c in word): i for word, i in vocab.items() if word not in added}
             fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-            return lambda text: fast.encode_to_numpy(text, allowed_special="all")
-    from tokenizers import Tokenizer
 
-    slow = Tokenizer.from_file(tokenizer_file)
-    return lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+            def encode(text: str) -> np.ndarray:
+                try:
+                    return fast.encode_to_numpy(text, allowed_special="all")
+                except ValueError:
+                    return slow(text)
+
+            return encode
+    return slow
 
 
 def _pieces(tokenizer_file: str, capacity: int, end_id: int, with_ids: bool):

@@ -251,6 +251,6 @@ def mine_phrases(docs: DataFrame, longest: int = 3, threshold: int = 10, cover_p
     longer = phrases.where(size > 2).select("lang", F.explode(inner).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < cover_percent * F.col("a"), F.lit(True)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return (kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+    return (kept.withColumn("rank", rank).where(F.col("rank") <= top)
             .join(found.where("phrase is null").select("lang", "n"), "lang")
-            .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))

@@ -38,8 +38,11 @@ def _resource(url: Column) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """``a`` and ``b``: each page's resource and the one that its canonical link or refresh element names."""
-    tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
+    """``a`` and ``b``: each page's resource and the one that its canonical link or refresh element names.
+
+    An element ends at ``>``; one in which another begins before that names nothing.
+    """
+    tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^<>]*>"), F.lit(0))
     canonical, refresh = r"""(?i)\brel\s*=\s*["']?canonical\b""", r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""
     tagged = pages.where("url is not null").select("url", F.explode(tags).alias("tag"))
     target = F.when(F.col("tag").rlike(canonical), F.regexp_extract("tag", r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)).when(

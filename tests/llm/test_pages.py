@@ -38,6 +38,11 @@ def test_urls_and_their_aliases(spark):
     assert url_filter.judge_urls(pages(spark, [])).count() == 0
 
 
+def test_aliases_of_pages_with_many_unclosed_tags(spark):
+    rows = [(1, "http://a.com/", "<link " * 300_000 + "<link rel=canonical href=http://b.net/>"), (2, "http://c.com/", "<meta " * 300_000)]
+    assert [(r.page_id, r.verdict) for r in url_filter.judge_urls(pages(spark, rows)).orderBy("page_id").collect()] == [(1, "block"), (2, "allow")]
+
+
 PARAGRAPH = "This is paragraph {} of an article, with several sentences, and commas. It says a few things, as articles do."
 
 
