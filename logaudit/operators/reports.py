@@ -101,9 +101,14 @@ def signal_velocity(signals: DataFrame, threshold: int = HIGH_VOLUME) -> DataFra
         F.min("timestamp").alias("window_start"),
         F.max("timestamp").alias("window_end"),
     )
+    return with_rates(agg, threshold)
+
+
+def with_rates(windows: DataFrame, threshold: int = HIGH_VOLUME) -> DataFrame:
+    """Rates over whole windows (``n``, ``window_start``, ``window_end``), and whether there is a burst."""
     span = F.floor((F.unix_micros("window_end") - F.unix_micros("window_start")) / F.lit(1_000_000)).cast("long")
     secs = F.greatest(F.lit(1).cast("long"), F.coalesce(span, F.lit(1).cast("long")))
-    out = agg.withColumn("secs", secs)
+    out = windows.withColumn("secs", secs)
     spm = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.col("n") / (F.col("secs") / F.lit(60.0)))
     sps = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.col("n") / F.col("secs"))
     out = out.withColumn("signals_per_minute", spm.cast("double")).withColumn("signals_per_second", sps.cast("double"))
