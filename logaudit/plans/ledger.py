@@ -15,6 +15,7 @@ from .. import schema as S
 from ..functions import patterns as P
 from ..operators import classify as C
 from ..operators import ledger as L
+from ..operators import ledger_files as LF
 from ..operators import reports as RP
 from ..session import fresh_path
 from . import base as B
@@ -134,6 +135,12 @@ def ledger_root_digest(spark: SparkSession, folder: str) -> DataFrame:
     return L.root_digest(L.segment_digests(_lines(t)))
 
 
+def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ledger files merged into segments of 10,000 lines, with every old receipt verified against them."""
+    t = B.tables(spark, folder)
+    return LF.compact_segments(t.read("ledger_lines"), fresh_path(spark, "compacted_ledger"), 10_000)
+
+
 def audit_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The first 50 signals in event order."""
     t = B.tables(spark, folder)
