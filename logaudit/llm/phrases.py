@@ -30,6 +30,8 @@ SPLIT_SLICES = 16
 PART_BYTES = 1_000_000
 SORTED = 3_000_000
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 #: Words end at space and tab, pieces also at punctuation and line ends.
 PIECE_ENDS = np.zeros(256, dtype=bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -111,10 +113,16 @@ def _summaries(longest: int, slices: int):
     """Counts of each part of the text, one row for each slice: sequences as 32-bit names within their slice, which may coincide."""
     def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
         names, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        # A count takes one byte; a larger one is told in several entries of its name.
+        entries = -(-counts // 255)
+        names, last = np.repeat(names, entries), np.cumsum(entries) - 1
+        rest = counts - 255 * (entries - 1)
+        counts = np.full(len(names), 255, np.uint8)
+        counts[last] = rest
         of = names >> np.uint64(32)
         begins = np.flatnonzero(np.concatenate((np.ones(min(len(of), 1), bool), of[1:] != of[:-1])))
         bounds = list(pairwise([*begins.tolist(), len(of)]))
-        names, counts = names.astype("<u4"), counts.astype("<u4")
+        names = names.astype("<u4")
         return pa.RecordBatch.from_arrays([
             pa.array(of[begins].astype(np.int64)), pa.array([int(counts[a:b].sum(dtype=np.int64)) for a, b in bounds], pa.int64()),
             pa.array([names[a:b].tobytes() for a, b in bounds], pa.binary()),
@@ -170,7 +178,7 @@ def _survivors(threshold: int, mass: dict[int, int], bits: int):
             summary, names, counts = Summary(mass[of] // threshold + 1), [], []
             for _, some, times in summaries:
                 names.append(np.frombuffer(some.as_buffer(), "<u4"))
-                counts.append(np.frombuffer(times.as_buffer(), "<u4").astype(np.int64))
+                counts.append(np.frombuffer(times.as_buffer(), np.uint8).astype(np.int64))
                 if sum(map(len, names)) > summary.capacity:
                     summary.merge(np.concatenate(names), np.concatenate(counts))
                     names, counts = [], []
@@ -212,8 +220,15 @@ def frequent_sequences(docs: DataFrame, longest: int = 3, threshold: int = 10) -
     summaries = stored(docs.mapInArrow(_summaries(longest, slices), "slice long, mass long, names binary, counts binary"), "summaries")
     mass = {r["slice"]: r["mass"] for r in summaries.groupBy("slice").agg(F.sum("mass").alias("mass")).collect()}
     dealt = summaries.select("slice", "names", "counts").repartition(4 * splits, "slice").sortWithinPartitions("slice")
+    # These rows hold many counters each, so few of them go to Python at a time.
+    rows_at_once = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "100")
+    try:
+        survivors = stored(dealt.mapInArrow(_survivors(threshold, mass, bits), "slice long, marks binary"), "survivors")
+    finally:
+        spark.conf.set(BATCH_ROWS, rows_at_once)
     table = bytearray(TABLE_BITS // 8)
-    for row in stored(dealt.mapInArrow(_survivors(threshold, mass, bits), "slice long, marks binary"), "survivors").collect():  # as large as the table
+    for row in survivors.collect():  # as large as the table
         table[row["slice"] * bits // 8:(row["slice"] + 1) * bits // 8] = row["marks"]
     counted = docs.mapInArrow(_counted(longest, slices, bits, spark.sparkContext.broadcast(bytes(table))), "lang string, phrase string, n long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= threshold)), "frequent")
