@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from logaudit.operators import normalize as N
 from logaudit.options import Profile
 from logaudit.plans import base, monitoring
 from logaudit.session import fresh_path
-from logaudit.sources import files
+from logaudit.sources import files, jsontext
 
 
 def test_epoch_digits_of_any_length(spark):
@@ -24,16 +25,19 @@ def test_epoch_digits_of_any_length(spark):
 
 def test_only_one_byte_order_mark_is_removed(spark):
     content = ("﻿﻿a\n﻿b").encode()
-    df = spark.createDataFrame([("x.log", bytearray(content))], "path string, content binary")
-    assert [r.value for r in files.scan_text_logs(df).orderBy("line_no").collect()] == ["﻿a", "﻿b"]
+    root = tempfile.mkdtemp(prefix="logaudit-marks-")
+    with open(f"{root}/x.log", "wb") as out:
+        out.write(content)
+    assert [r.value for r in files.scan_text_logs(files.read_lines(spark, root)).orderBy("line_no").collect()] == ["﻿a", "﻿b"]
     assert spark.createDataFrame([("﻿ a ",)], "v string").select(text.strip_line(F.col("v"))).first()[0] == "a"
 
 
 def test_deep_or_unknown_json_is_malformed():
     deep = "[" * 200_000
-    assert files._json_array(deep) is None
-    assert files._json_array("[NaN]") is None
-    assert files._json_values('{"a":' + deep + '\n{"b":1}') == [(1, '{"a":' + deep, True), (2, '{"b":1}', False)]
+    for text in (deep, "[NaN]"):
+        with pytest.raises(ValueError):
+            list(jsontext.elements([text]))
+    assert [v[:2] for v in jsontext.values(['{"a":' + deep, '{"b":1}'])] == [('{"a":' + deep, True), ('{"b":1}', False)]
 
 
 def test_java_patterns(spark):
