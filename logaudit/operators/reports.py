@@ -8,7 +8,7 @@ are global aggregates whose partial states are a few numbers per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -165,18 +165,20 @@ def audit_trace(signals: DataFrame, n: int = 50) -> DataFrame:
     return rows.orderBy(F.asc("timestamp"), F.asc_nulls_last("control_id"), F.asc("raw_log")).limit(n)
 
 
-def proof_sample(signals: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
-    """``k`` signals per control chosen by a seeded SHA-256 rank; subject and raw are never output.
+def draw_proofs(signals: DataFrame, k: int = 3, seed: int = 42, ties: tuple[str, ...] = ()) -> DataFrame:
+    """``k`` signals per control chosen by a seeded SHA-256 rank, with their ``draw`` from 1.
 
-    The rank key is ``sha256('<seed>|<segment>|<line_no>')``. The filter on
+    The rank key is ``sha256('<seed>|<segment>|<line_no>')``; ``ties`` order repeated positions. The filter on
     ``row_number() <= k`` lets Spark keep only each task's best ``k`` per
     control before the shuffle, so a control holding most of the signals
     sends only ``k`` rows per task to its reducer.
     """
-    from pyspark.sql import Window
-
     key = F.sha2(F.concat_ws("|", F.lit(str(seed)), F.col("segment"), F.col("line_no").cast("string")), 256)
     cand = signals.filter(F.col("control_id").isNotNull()).withColumn("_la_key", key)
-    w = Window.partitionBy("control_id").orderBy("_la_key", "segment", "line_no")
-    top = cand.withColumn("_la_r", F.row_number().over(w)).filter(F.col("_la_r") <= k)
-    return top.select("control_id", "category", "timestamp", "severity", "message", "segment", "line_no")
+    w = Window.partitionBy("control_id").orderBy("_la_key", "segment", "line_no", *ties)
+    return cand.withColumn("draw", F.row_number().over(w)).filter(F.col("draw") <= k).drop("_la_key")
+
+
+def proof_sample(signals: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+    """The signals of :func:`draw_proofs`, anonymous: subject and raw are never output."""
+    return draw_proofs(signals, k, seed).select("control_id", "category", "timestamp", "severity", "message", "segment", "line_no")

@@ -16,6 +16,9 @@ from ..functions import patterns as P
 from ..operators import classify as C
 from ..operators import ledger as L
 from ..operators import ledger_files as LF
+from ..operators import monitoring as M
+from ..operators import proofs as PF
+from ..operators import remask as RM
 from ..operators import reports as RP
 from ..session import fresh_path
 from . import base as B
@@ -24,17 +27,17 @@ RECORD = list(S.RECORD_FIELDS)
 LINE_COLS = ["segment", "line_no", "line"]
 
 
-def _lines(t: B.Tables) -> DataFrame:
-    return t.read("ledger_lines").select(*LINE_COLS)
+def _lines(t: B.Tables, *more: str) -> DataFrame:
+    return t.read("ledger_lines").select(*LINE_COLS, *more)
 
 
 def ledger_records(t: B.Tables, cols: list[str] | None = None) -> DataFrame:
     return B.fence(L.read_ledger_lines(_lines(t)), cols)
 
 
-def ledger_signals(t: B.Tables, cols: list[str] | None = None) -> DataFrame:
-    """Ledger records after re-tagging, with ``control_id`` and ``category``."""
-    return B.fence(C.retag(L.read_ledger_lines(_lines(t)), t.rules()), cols)
+def ledger_signals(t: B.Tables, cols: list[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Ledger records after re-tagging, with ``control_id`` and ``category``; further columns of ``lines`` are kept."""
+    return B.fence(C.retag(L.read_ledger_lines(_lines(t) if lines is None else lines), t.rules()), cols)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +162,8 @@ QUARTER_START = "2024-04-01T00:00:00Z"
 QUARTER_END = "2024-07-01T00:00:00Z"
 
 
-def quarter_signals(t: B.Tables, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
-    sig = ledger_signals(t)
+def quarter_signals(t: B.Tables, start: str = QUARTER_START, end: str = QUARTER_END, lines: DataFrame | None = None) -> DataFrame:
+    sig = ledger_signals(t, lines=lines)
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     return sig.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
 
@@ -168,15 +171,19 @@ def quarter_signals(t: B.Tables, start: str = QUARTER_START, end: str = QUARTER_
 EXPORT_COLS = ["segment", "line_no", "control_id", "category", *RECORD]
 
 
-def export_quarter(t: B.Tables, out_dir: str, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
+def export_quarter(t: B.Tables, out_dir: str, start: str = QUARTER_START, end: str = QUARTER_END,
+                   lines: DataFrame | None = None) -> DataFrame:
     """Write a quarter's signals as JSON Lines plus one SHA-256 receipt per exported file.
 
+    ``lines`` may give the ledger's lines with further columns, which are exported too.
+
     The rows are first stored as Parquet (returned), then written as JSON
     Lines from that copy, so the export and the returned rows are the same
     data. Receipts are computed from the written files' bytes.
     """
     spark = t.spark
-    rows = B.materialize(quarter_signals(t, start, end).select(*EXPORT_COLS), "export_rows")
+    more = [] if lines is None else [c for c in lines.columns if c not in LINE_COLS]
+    rows = B.materialize(quarter_signals(t, start, end, lines).select(*EXPORT_COLS, *more), "export_rows")
     L.write_json_lines(rows, f"{out_dir}/records", mode="errorifexists")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(f"{out_dir}/records")
              .select(F.element_at(F.split("path", "/"), -1).alias("file"),
@@ -197,16 +204,13 @@ def _segment_date(segment) -> F.Column:
     return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).cast("date")
 
 
-def quarter_export_seal(spark: SparkSession, folder: str) -> DataFrame:
-    """Export 2024-Q2 and seal its ledger segments with a receipt stored apart from the ledger.
+def _seal_quarter(t: B.Tables) -> tuple[int, str, bool]:
+    """Segments and root digest of the quarter's ledger segments, and whether the stored seal matches them.
 
-    The receipt holds the root digest of the quarter's segments. It is then
-    read back from its own folder and compared with a root recomputed from
-    the stored ledger, which is what an auditor would do later.
+    The seal is stored in a folder of its own, apart from the ledger. It is then read back and compared with a
+    root recomputed from the stored ledger, which is what an auditor would do later.
     """
-    t = B.tables(spark, folder)
-    out = fresh_path(spark, "quarter_export")
-    exported = export_quarter(t, out).count()
+    spark = t.spark
     in_quarter = _segment_date(F.col("segment")).between(F.lit("2024-04-01").cast("date"),
                                                          F.lit("2024-06-30").cast("date"))
     seal = L.root_digest(L.segment_digests(_lines(t).filter(in_quarter))).first()
@@ -215,12 +219,73 @@ def quarter_export_seal(spark: SparkSession, folder: str) -> DataFrame:
                           "quarter string, segments long, root string").coalesce(1).write.json(receipt_dir)
     stored = spark.read.schema("quarter string, segments long, root string").json(receipt_dir).first()
     again = L.root_digest(L.segment_digests(_lines(t).filter(in_quarter))).first()
-    verified = stored["root"] == again["root"]
+    return int(seal["segments"]), seal["root"], stored["root"] == again["root"]
+
+
+def quarter_export_seal(spark: SparkSession, folder: str) -> DataFrame:
+    """Export 2024-Q2 and seal its ledger segments with a receipt stored apart from the ledger."""
+    t = B.tables(spark, folder)
+    exported = export_quarter(t, fresh_path(spark, "quarter_export")).count()
+    segments, root, verified = _seal_quarter(t)
     return spark.createDataFrame(
-        [(QUARTER, int(exported), int(seal["segments"]), seal["root"], bool(verified))],
+        [(QUARTER, int(exported), segments, root, verified)],
         "quarter string, exported long, segments long, root string, verified boolean")
 
 
+def quarter_evidence_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Evidence for the audit of 2024-Q2: how long each control was live, anonymous proofs, and a seal over the ledger.
+
+    The quarter's signals are exported as JSON Lines. The rows returned, one per control, are also written as one
+    Markdown file with space for sign-off.
+    """
+    t = B.tables(spark, folder)
+    lines = _lines(t, "entry_id").withColumn("record_sha256", F.sha2(F.col("line").cast("binary"), 256))
+    signals = export_quarter(t, fresh_path(spark, "quarter_export"), lines=lines)
+    segments, root, verified = _seal_quarter(t)
+    live = M.control_liveness(signals, [r.control_id for r in t.rules()], QUARTER_START, QUARTER_END)
+    shown = F.struct("segment", F.col("line_no").cast("long").alias("line_no"), "timestamp", "record_sha256")
+    drawn = F.array_sort(F.collect_list(F.struct("draw", shown.alias("proof"))))
+    proofs = RP.draw_proofs(signals, 3, 42, ("entry_id",)).groupBy("control_id").agg(F.transform(drawn, lambda d: d["proof"]).alias("proof"))
+    counts = signals.groupBy("control_id").agg(F.count("*").alias("signals"))
+    rows = B.materialize(live.join(counts, "control_id", "left").join(proofs, "control_id", "left").select(
+        "control_id", F.coalesce("signals", F.lit(0)).cast("long").alias("signals"), "live_pct", "meets_target",
+        F.coalesce("proof", F.array()).alias("proof"), F.lit(root).alias("seal")), "quarter_evidence")
+    report = render_evidence(rows.orderBy("control_id").collect(), segments, root, verified)
+    spark.createDataFrame([(report,)], "value string").coalesce(1).write.text(fresh_path(spark, "quarter_evidence_file"))
+    return rows
+
+
+def render_evidence(controls: list, segments: int, root: str, verified: bool) -> str:
+    """The evidence file in Markdown. It shows neither messages nor persons, and certifies nothing."""
+    lines = [f"# Audit evidence for {QUARTER}", "", "This file summarizes recorded evidence; it is not a certification.", "",
+             "## Time that each control was live", "", "| Control | Signals | Live, % | Target of 99.9 % |", "| --- | --- | --- | --- |"]
+    lines += [f"| {c.control_id} | {c.signals} | {c.live_pct:.3f} | {'met' if c.meets_target else 'not met'} |" for c in controls]
+    lines += ["", "## Proof records", "", "| Control | Segment | Line | Time (UTC) | SHA-256 of the line |", "| --- | --- | --- | --- | --- |"]
+    lines += [f"| {c.control_id} | {p.segment} | {p.line_no} | {p.timestamp} | `{p.record_sha256}` |" for c in controls for p in c.proof]
+    lines += ["", "## Seal", "", f"- Root digest over {segments} ledger segments: `{root}`",
+              f"- The stored seal {'matches' if verified else 'does NOT match'} the ledger.", "",
+              "## Sign-off", "", "Name: ____________________", "", "Date: ____________________", "", "Signature: ____________________"]
+    return "\n".join(lines) + "\n"
+
+
+def sealed_record_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """For the sampled signals of each control, a proof that they belong to the sealed ledger.
+
+    The root is stored apart from the ledger, and every proof is checked against the stored root.
+    """
+    t = B.tables(spark, folder)
+    lines = _lines(t, "entry_id")
+    signals = ledger_signals(t, ["entry_id", "segment", "line_no", "control_id"], lines)
+    picked = RP.draw_proofs(signals, 3, 42, ("entry_id",)).drop("draw")
+    proofs = B.materialize(PF.prove_records(lines, picked), "record_proofs")
+    seal = fresh_path(spark, "ledger_seal")
+    proofs.select("leaves", "root").limit(1).coalesce(1).write.json(seal)
+    sealed = spark.read.schema("leaves long, root string").json(seal).first()
+    if sealed and (wrong := proofs.where(PF.proven_root(F.col("leaf"), F.col("proof")) != sealed["root"]).count()):
+        raise ValueError(f"{wrong} proof(s) do not lead to the stored root")
+    return proofs.select("entry_id", "segment", "line_no", "control_id", "leaf", "proof", "leaves", "root")
+
+
 def audit_manifest(spark: SparkSession, folder: str, as_of: str = B.AS_OF) -> DataFrame:
     """The one-row audit manifest, also written as a JSON file with a Markdown rendering."""
     t = B.tables(spark, folder)
@@ -282,28 +347,24 @@ def render_manifest(m: dict) -> str:
     return "\n".join(lines) + "\n"
 
 
+def _strict_patterns(t: B.Tables) -> list[str]:
+    return [P.IPV4, P.TOKEN, *t.policy("strict").patterns]
+
+
 def residual_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger records whose message, raw line or metadata still expose addresses or secrets."""
     t = B.tables(spark, folder)
-    pats = [P.IPV4, P.TOKEN, *t.policy("strict").patterns]
-    recs = ledger_records(t, ["segment", "line_no", "message", "raw", "metadata"])
-
-    def hits(c):
-        return sum((F.coalesce(F.regexp_count(c, F.lit(p)), F.lit(0)) for p in pats), F.lit(0))
-
-    def any_hit(c):
-        out = F.lit(False)
-        for p in pats:
-            out = out | F.coalesce(c.rlike(p), F.lit(False))
-        return out
-
-    entries = F.array_sort(F.map_entries("metadata"))
-    meta_hits = F.aggregate(F.transform(entries, lambda e: hits(e["value"])), F.lit(0), lambda a, b: a + b)
-    first_key = F.get(F.filter(entries, lambda e: any_hit(e["value"])), 0)["key"]
-    field = (F.when(any_hit(F.col("message")), F.lit("message"))
-             .when(any_hit(F.col("raw")), F.lit("raw"))
-             .when(first_key.isNotNull(), F.concat(F.lit("metadata:"), first_key)))
-    total = (hits(F.col("message")) + hits(F.col("raw")) + meta_hits).cast("long")
-    return recs.select("segment", "line_no", field.alias("field"), total.alias("hits")).filter(
-        F.col("field").isNotNull())
+    return RM.exposed_records(ledger_records(t, ["segment", "line_no", "message", "raw", "metadata"]), _strict_patterns(t))
+
 
+def remask_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a cleaned copy of the ledger under the strict policy, and new receipts linked to the old ones.
+
+    The ledger itself stays as it is. Receipts are written only if a scan of the copy finds nothing.
+    """
+    t = B.tables(spark, folder)
+    lines = _lines(t, "entry_id")
+    copy = B.materialize(RM.remask_lines(lines, t.policy("strict").steps()), "cleaned_ledger")
+    if left := RM.exposed_records(B.fence(L.read_ledger_lines(copy.select(*LINE_COLS))), _strict_patterns(t)).count():
+        raise ValueError(f"{left} record(s) of the copy still expose addresses or secrets")
+    return B.materialize(RM.changed_segments(lines, copy), "cleaned_receipts")
