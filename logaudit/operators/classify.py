@@ -33,7 +33,7 @@ def _target(rule: Rule) -> Column:
     return F.col("message")
 
 
-def _matches(rule: Rule) -> Column:
+def matches(rule: Rule) -> Column:
     """Whether a record matches ``rule`` on its own."""
     if rule.is_redaction_rule:
         return F.coalesce(F.size(F.col("redactions")) > 0, F.lit(False))
@@ -78,7 +78,7 @@ def rule_overlap(records: DataFrame, rules: list[Rule], redaction_first: bool =
     nothing has one row with a null winner and 0 records. Rules whose records
     mostly go to another winner are hidden by it.
     """
-    matching = F.array_compact(F.array(*[F.when(_matches(r), F.lit(r.rule_no)) for r in rules])) if rules else F.array().cast("array<int>")
+    matching = F.array_compact(F.array(*[F.when(matches(r), F.lit(r.rule_no)) for r in rules])) if rules else F.array().cast("array<int>")
     met = (records.select(rule_number(rules, redaction_first).alias("winner_no"), F.explode(matching).alias("rule_no"))
            .groupBy("rule_no", "winner_no").agg(F.count("*").alias("records")))
     listed = records.sparkSession.createDataFrame([(r.rule_no,) for r in rules], "rule_no int")
@@ -203,6 +203,6 @@ def extract_log_fields(records: DataFrame, col: str = "message", into_metadata:
 
 
 __all__ = [
-    "rule_number", "rule_attribute", "classify_records", "extract_signals", "retag", "tag_metadata",
+    "rule_number", "matches", "rule_attribute", "classify_records", "extract_signals", "retag", "tag_metadata",
     "extract_log_fields", "log_user", "log_src_ip",
 ]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.timestamps import as_of_literal
+from ..options import Rule
 from ..session import fresh_path
+from .classify import matches
 
 MICROS = 1_000_000
 
@@ -148,6 +150,33 @@ def control_gaps(signals: DataFrame, hosts: DataFrame, start, end) -> DataFrame:
                     (gap / F.lit(float(MICROS))).cast("double").alias("longest_gap_secs"))
 
 
+def triage_silent_controls(records: DataFrame, hosts: DataFrame, rules: list[Rule], start, end) -> DataFrame:
+    """Why a host's required controls were quiet: its days from ``start`` to ``end`` (dates, both included) by cause.
+
+    A day is live when a record of the host got the control; else silent without records, unreadable when all are malformed, hidden
+    when a record matches a rule of the control but went to another one, and unmatched otherwise. Days before a host is
+    onboarded and from its retirement on don't count. ``records`` are masked and classified, with ``received_at``.
+    """
+    named = [F.bool_or(F.col("rule_no") == r.rule_no).alias(f"got_{r.rule_no}") for r in rules]
+    named += [F.bool_or(matches(r)).alias(f"met_{r.rule_no}") for r in rules]
+    days = records.groupBy("host", F.to_date("received_at").alias("day")).agg(F.bool_and(F.col("quality") == S.MALFORMED).alias("unreadable"), *named)
+
+    def controls(kind: str) -> F.Column:
+        return F.array_compact(F.array(F.lit(None).cast("string"), *[F.when(F.col(f"{kind}_{r.rule_no}"), r.control_id) for r in rules])).alias(kind)
+
+    days = days.select("host", "day", "unreadable", controls("got"), controls("met"))
+    first = F.greatest(F.lit(start).cast("date"), F.to_date("onboarded_at"))
+    last = F.least(F.lit(end).cast("date"), F.date_sub(F.to_date("retired_at"), 1))
+    own = hosts.select("host", "required_controls", first.alias("first"), last.alias("last")).where("first <= last")
+    own = own.select("host", F.array_distinct(F.array_compact("required_controls")).alias("required"), F.explode(F.sequence("first", "last")).alias("day"))
+    each = own.join(days, ["host", "day"], "left").withColumn("control_id", F.explode("required"))
+    cause = (F.when(F.array_contains("got", F.col("control_id")), "live").when(F.col("unreadable").isNull(), "silent").when(F.col("unreadable"), "unreadable")
+             .when(F.array_contains("met", F.col("control_id")), "hidden").otherwise("unmatched"))
+    causes = ["live", "silent", "unreadable", "hidden", "unmatched"]
+    return each.withColumn("cause", cause).groupBy("host", "control_id").agg(
+        *[F.count_if(F.col("cause") == c).alias(f"{c}_days") for c in causes], F.max(F.when(F.col("cause") == "live", F.col("day"))).alias("last_live"))
+
+
 # -------------------------------------------------------------------- spikes
 
 def volume_spikes(signals: DataFrame, width: str = "1 minute", threshold: int = 20) -> DataFrame:
@@ -366,7 +395,7 @@ def host_onboarding_coverage(lines: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "control_liveness", "control_heartbeat", "control_gaps", "volume_spikes", "ingest_pulse", "throttle_alerts",
+    "control_liveness", "control_heartbeat", "control_gaps", "triage_silent_controls", "volume_spikes", "ingest_pulse", "throttle_alerts",
     "signals_by_host_day", "failed_auth_top_subjects", "brute_force_sources", "redaction_summary",
     "redelivered_lines", "ingest_lag_quantiles", "approx_distinct_subjects", "top_sources",
     "host_onboarding_coverage",

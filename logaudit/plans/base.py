@@ -29,9 +29,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, as_stored: bool = False) -> DataFrame:
         df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
-        return df if name in OPTION_TABLES | READ_AS_STORED else spread(df)
+        return df if as_stored or name in OPTION_TABLES | READ_AS_STORED else spread(df)
 
     _options: dict = field(default_factory=dict)
 

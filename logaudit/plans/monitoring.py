@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schema as S
 from ..functions import jsonpath as J
 from ..functions import text as X
 from ..operators import classify as C
+from ..operators import incidents as I
 from ..operators import monitoring as M
 from ..operators import normalize as N
 from ..operators import redact as R
 from ..operators import reports as RP
+from ..sources import files as FS
 from . import base as B
 
 # Check time and window of the heartbeat report.
@@ -137,6 +140,46 @@ def brute_force_sources(spark: SparkSession, folder: str) -> DataFrame:
     return M.brute_force_sources(fails.filter(F.col("rule_no") == FAILED_SIGN_IN_RULE), "5 minutes", 10)
 
 
+def attacker_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """What the source addresses of brute-force attacks touched on any host, and the accounts they got into."""
+    t = B.tables(spark, folder)
+    records = C.extract_log_fields(N.ingest_lines(t.read("log_lines"), t.profile(), B.AS_OF)).withColumns({
+        "named": I.named_addresses(F.concat(F.array("message"), F.map_values("metadata"))),
+        "accepted": F.coalesce(F.col("message").rlike("(?i)accepted "), F.lit(False)),
+        "time": F.when(F.col("quality") == S.PARTIAL, F.col("received_at")).otherwise(F.col("timestamp"))})
+    classified = C.classify_records(R.redact_records(records, t.policy("default")), t.rules())
+    cols = ["host", "timestamp", "time", "rule_no", "control_id", "user", "src_ip", "named", "accepted"]
+    rows = B.materialize(B.fence(classified, cols).where(F.size("named") > 0), "address_records")
+    attacks = M.brute_force_sources(rows.filter(F.col("rule_no") == FAILED_SIGN_IN_RULE), "5 minutes", 10)
+    return I.attacker_footprint(rows, attacks.groupBy("src_ip").agg(F.min("window_start").alias("start")))
+
+
+def exposed_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials exposed in log lines, log files, uploads or the ledger, as hashes for their owners to revoke."""
+    t = B.tables(spark, folder)
+
+    def source(name: str, text: F.Column, time: str | None) -> DataFrame:
+        host, at = (F.col("host"), F.col(time)) if time else (F.lit(None).cast("string"), F.lit(None).cast("timestamp"))
+        # as stored: spreading the rows would write them to shuffle files
+        return t.read(name, as_stored=True).select(host.alias("host"), at.alias("time"), text.alias("text"))
+
+    packed = F.endswith("path", F.lit(".gz"))
+    content = F.when(packed, FS.gunzip(F.when(packed, F.col("content")))).otherwise(F.col("content"))
+    return I.exposed_credentials({
+        "log_lines": source("log_lines", F.col("value"), "received_at"),
+        "request_lines": source("request_lines", F.col("value"), "received_at"),
+        "log_files": source("log_files", X.utf8_text(content), "modified_at"),
+        "file_snapshots": source("file_snapshots", X.utf8_text(F.col("content")), "observed_at"),
+        "ledger_lines": source("ledger_lines", F.col("line"), None)})
+
+
+def triage_silent_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Why required controls went quiet on a host in 2024-Q2, in days by cause."""
+    t = B.tables(spark, folder)
+    records = B.classified(t, cols=["host", "received_at", "quality", "rule_no", "message", "severity", "metadata", "raw", "redactions"])
+    return M.triage_silent_controls(records, t.read("monitored_hosts"), t.rules(), "2024-04-01", "2024-06-30")
+
+
 def redaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Masked addresses and secrets per host and reason."""
     t = B.tables(spark, folder)
