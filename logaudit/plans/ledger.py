@@ -289,11 +289,14 @@ def sealed_record_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def audit_manifest(spark: SparkSession, folder: str, as_of: str = B.AS_OF) -> DataFrame:
     """The one-row audit manifest, also written as a JSON file with a Markdown rendering."""
     t = B.tables(spark, folder)
-    sig = B.materialize(ledger_signals(t, ["timestamp", "severity", "category", "message", "source",
-                                            "subject_id", "outcome"]), "manifest_signals")
+    # each line is parsed once: corrupt ones stay in the stored table and are only counted
+    parsed = L.parse_ledger_lines(_lines(t).filter(~L.is_blank(F.col("line")))).select("valid", *L.typed_record(F.col("_la_obj")))
+    rows = B.materialize(B.fence(C.retag(parsed, t.rules()), ["valid", "timestamp", "severity", "category", "message", "source",
+                                                              "subject_id", "outcome"]), "manifest_rows")
+    sig = rows.filter("valid")
     vel = RP.signal_velocity(sig).withColumns({c: F.col(c).cast("string") for c in ("window_start", "window_end")}).first()
     fid = RP.fidelity_score(sig).agg(F.avg("fidelity").alias("m")).first()["m"]
-    health = L.verify_ledger(_lines(t)).first()
+    health = rows.agg(F.count_if("valid").alias("valid_count"), F.count_if(~F.col("valid")).alias("corrupt_count")).first()
     root = L.root_digest(L.segment_digests(_lines(t))).first()["root"]
     matrix = [r.asDict() for r in RP.compliance_matrix(RP.category_rollup(sig)).collect()]
     row = {
