@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from logaudit.plans import base as B
 from logaudit.plans import ledger as L
 from logaudit.plans import monitoring as M
+from logaudit.session import fresh_path
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -83,3 +85,17 @@ def test_brute_force_sources(spark, folder):
     want = {(ip, w * 300): (len(f), len({r.user for r in f} - {None}), len({r.host for r in f})) for (ip, w), f in windows.items() if len(f) >= 10}
     got = {(r.src_ip, r.window_start.timestamp()): (r.failures, r.users, r.hosts) for r in M.brute_force_sources(spark, folder).collect()}
     assert got == want
+
+
+def test_exported_files_are_bounded(spark, monkeypatch):
+    """Nine records from one task: three files of at most four, each with its receipt."""
+    monkeypatch.setattr(L, "EXPORT_FILE_RECORDS", 4, raising=False)
+    record = ('{"timestamp":"2024-05-01T00:00:00Z","message":"m%d","metadata":{"nist_control_id":"AU-3","nist_category":"Audit"},"raw":"m",'
+              '"original_format":"plaintext_fallback","quality":"Success","redactions":[]}')
+    lines = spark.createDataFrame([("s", i, record % i) for i in range(9)], "segment string, line_no long, line string").coalesce(1)
+    tables, out = B.tables(spark, "unused"), fresh_path(spark, "export-test")
+    tables._options["rules", False] = []
+    assert L.export_quarter(tables, out, lines=lines).count() == 9
+    files = spark.read.text(f"{out}/records", wholetext=True).collect()
+    assert sorted(f.value.count("\n") for f in files) == [1, 4, 4]
+    assert {r.sha256 for r in spark.read.json(f"{out}/receipts").collect()} == {hashlib.sha256(f.value.encode()).hexdigest() for f in files}
