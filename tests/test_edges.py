@@ -67,6 +67,24 @@ def test_merge_keeps_one_row_per_key_over_dates(spark, order):
     assert [(r.line_id, str(r.event_date)) for r in rows] == [(10, "2024-05-01")]
 
 
+
+def test_a_merge_without_news_writes_nothing(spark):
+    time = dt.datetime(2024, 5, 1, 12)
+    schema = "host string, file_path string, line_no long, timestamp timestamp, received_at timestamp, line_id long"
+    rows = [("h" if i % 3 else None, "f", i % 20, time, time if i % 4 else None, i) for i in range(40)]
+    path = fresh_path(spark, "merge-test")
+
+    def merge(batch):
+        L.upsert_ledger(spark, spark.createDataFrame(batch, schema), path, fresh_path(spark, "merge-staging"))
+        stored = spark.read.parquet(path)
+        return set(stored.inputFiles()), sorted(r.line_id for r in stored.collect())
+
+    files, ids = merge(rows)
+    assert merge(rows) == merge(rows[5:]) == (files, ids) and len(ids) == len({r[:3] for r in rows})
+    news = ("new", "f", 1, time, time, 99)
+    more, now = merge([*rows, news])
+    assert now == [*ids, 99] and len(files - more) <= 1
+
 def test_ledger_lines_are_parsed_once(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.01/ledger_lines.parquet")
     plan = L.read_ledger_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
