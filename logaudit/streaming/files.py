@@ -34,17 +34,26 @@ SIGNALS = T.StructType([
 QUARANTINE = "path string, modified timestamp, item_no long, raw string"
 
 
-def note_arrivals(spark: SparkSession, landing: str, arrivals: str, batch_files: int) -> None:
+#: Bytes of files in a batch, about, and the least number of files in one that has more to take.
+BATCH_BYTES = 1 << 30
+BATCH_FILES = 1000
+
+
+def note_arrivals(spark: SparkSession, landing: str, arrivals: str, batch_files: int | None = None) -> None:
     """Add the files that are new in the landing area to the list at ``arrivals``, oldest first, ``batch_files`` in a batch.
 
+    Without that number, a batch has files of about ``BATCH_BYTES`` together, so that many small files don't make many small batches.
     Files without content are not listed until they have some.
     """
     files = FS.list_files(spark, landing)
     if _exists(spark, arrivals):
         files = files.join(spark.read.schema(ARRIVALS).parquet(arrivals), ["path", "modified", "bytes"], "left_anti")
     files = stored(files.select("path", "modified", "bytes"), "new-files")
-    if not files.isEmpty():
-        files.orderBy("modified", "path").write.mode("append").option("maxRecordsPerFile", batch_files).parquet(arrivals)
+    count, size = files.agg(F.count("*"), F.sum("bytes")).first()
+    if count:
+        batch_files = batch_files or max(BATCH_FILES, count * BATCH_BYTES // size)
+        # The list has one short row for each file. Each file that it is written to is a batch, so one task writes it.
+        files.orderBy("modified", "path").coalesce(1).write.mode("append").option("maxRecordsPerFile", batch_files).parquet(arrivals)
 
 
 def file_signals(lines: DataFrame, profile: Profile, policy: RedactionPolicy, rules: list[Rule], as_of) -> DataFrame:
@@ -54,7 +63,7 @@ def file_signals(lines: DataFrame, profile: Profile, policy: RedactionPolicy, ru
 
 
 def take_files(spark: SparkSession, landing: str, ledger: str, profile: Profile, policy: RedactionPolicy, rules: list[Rule], as_of,
-               batch_files: int = 1000) -> None:
+               batch_files: int | None = None) -> None:
     """Bring the signals of all files that have arrived in ``landing`` to ``ledger``, each file once, and return.
 
     The ledger has a row for each signal (``path``, ``modified``, ``item_no``, control, category and the masked record) and,

@@ -64,6 +64,19 @@ def test_a_rotated_file_is_read_again(spark):
     assert len(_take(spark, landing, ledger)) == 2
 
 
+def test_small_files_share_a_batch(spark, monkeypatch):
+    """Five files of eight bytes: one batch, or three where a batch takes sixteen bytes."""
+    monkeypatch.setattr(SF, "BATCH_FILES", 1, raising=False)
+    landing = _fresh()
+    for i in range(5):
+        _land(landing, f"{i}.log", f"sudo: {i}\n")
+    for size, batches in ((1 << 30, 1), (16, 3)):
+        monkeypatch.setattr(SF, "BATCH_BYTES", size, raising=False)
+        arrivals = _fresh()
+        SF.note_arrivals(spark, landing, arrivals)
+        assert len(spark.read.parquet(arrivals).inputFiles()) == batches
+
+
 def test_files_of_all_framings_equal_one_batch(spark, stops_at_commit):
     # Made-up log files for the test.
     text = "sudo: one\n\nquiet\nFailed password for x\nsudo: one\n"
