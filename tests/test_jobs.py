@@ -99,3 +99,25 @@ def test_exported_files_are_bounded(spark, monkeypatch):
     files = spark.read.text(f"{out}/records", wholetext=True).collect()
     assert sorted(f.value.count("\n") for f in files) == [1, 4, 4]
     assert {r.sha256 for r in spark.read.json(f"{out}/receipts").collect()} == {hashlib.sha256(f.value.encode()).hexdigest() for f in files}
+
+
+@pytest.mark.parametrize("more", [["entry_id", "record_sha256"]])
+def test_receipts_are_computed_in_many_tasks(spark, monkeypatch, more):
+    """Nine exported files, written by one task: their receipts come from several, and further columns of the lines are exported."""
+    monkeypatch.setattr(L, "EXPORT_FILE_RECORDS", 1)
+    record = ('{"timestamp":"2024-05-01T00:00:00Z","message":"m%d","metadata":{"nist_control_id":"AU-3","nist_category":"Audit"},"raw":"m",'
+              '"original_format":"plaintext_fallback","quality":"Success","redactions":[]}')
+    lines = spark.createDataFrame([("s", i, record % i) for i in range(9)], "segment string, line_no long, line string").coalesce(1)
+    lines = lines.selectExpr("*", *[f"concat('{c}', line_no) as {c}" for c in more])
+    tables, out, context = B.tables(spark, "unused"), fresh_path(spark, "export-test"), spark.sparkContext
+    tables._options["rules", False] = []
+    context.setJobGroup(out, "export")
+    try:
+        rows = L.export_quarter(tables, out, lines=lines)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(out) for s in status.getJobInfo(job).stageIds}
+    assert max(status.getStageInfo(s).numTasks for s in stages if status.getStageInfo(s)) > 1
+    assert spark.read.json(f"{out}/receipts").count() == 9
+    assert [sorted(r[c] for r in rows.collect()) for c in more] == [[f"{c}{i}" for i in range(9)] for c in more]
