@@ -101,7 +101,7 @@ def test_exported_files_are_bounded(spark, monkeypatch):
     assert {r.sha256 for r in spark.read.json(f"{out}/receipts").collect()} == {hashlib.sha256(f.value.encode()).hexdigest() for f in files}
 
 
-@pytest.mark.parametrize("more", [["entry_id", "record_sha256"]])
+@pytest.mark.parametrize("more", [[], ["entry_id", "record_sha256"]])
 def test_receipts_are_computed_in_many_tasks(spark, monkeypatch, more):
     """Nine exported files, written by one task: their receipts come from several, and further columns of the lines are exported."""
     monkeypatch.setattr(L, "EXPORT_FILE_RECORDS", 1)
