@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from logaudit.functions import jsonpath as J
 from logaudit.functions import patterns as P
 from logaudit.operators import redact as R
 from logaudit.plans import ingest
@@ -51,3 +54,24 @@ def test_single_passes(spark):
     assert pats[8] == ("[REDACTED_SENSITIVE] ok [REDACTED_SENSITIVE]", 2)
     again = R.mask_ips(R.mask_ips(df).drop("ip_count")).collect()
     assert all(r.ip_count == 0 for r in again)
+
+
+def test_a_mask_searches_for_exactly_the_texts_that_it_changes(spark):
+    # addresses and secrets are made up for the test
+    texts = ["1.2.3.4", "v1.2.3.4", "at 1.2.3.4.5", "1.2.3.4x", "é10.20.30.40é", "1234.1.1.1", "1.2.3", "...", "9.1.22.333.4444",
+             "token=abcdefgh", "TOKEN:  abcdefgh", "mytoken:\tabcdefgh", "token =abcdefgh", "token=abcdefg", "bearer secret:a/b-c_d.", "key:abcdefgh", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for step, changed in ((P.ip_step(), 4), (P.token_step(), 4)):
+        assert step.search != step.pattern
+        got = rows.select(step.occurs_in(F.col("t")), F.coalesce(F.col("t").rlike(step.pattern), F.lit(False))).collect()
+        assert all(found == matches for found, matches in got)
+        assert sum(found for found, _ in got) == changed
+
+
+def test_fields_of_an_object_are_found_as_in_the_object_itself(spark):
+    lines = ['{"a":"x","b":{"c":"y","d":{"e":1}},"n":null,"a":"last"}', '{"b":"no object"}', '{"b.c":"dotted"}', "{}"]
+    v = spark.createDataFrame([(x,) for x in lines], "t string").select(F.parse_json("t").alias("v")).withColumn("f", J.fields_of(F.col("v")))
+    for path in ("a", "b", "b.c", "b.d.e", "n", "missing"):
+        for find in (J.string_at, J.json_text_at):
+            got = v.select(find(F.col("v"), path), find(J.Fields(F.col("f")), path)).collect()
+            assert all(in_object == in_fields for in_object, in_fields in got)
